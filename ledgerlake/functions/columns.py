@@ -108,3 +108,8 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def zero(t: str = "decimal(38,8)") -> Column:
+    """A typed zero literal, for measures that are 0 when a side is missing."""
+    return F.lit(0).cast(t)

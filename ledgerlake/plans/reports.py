@@ -9,6 +9,12 @@ from ..operators import reports as R
 from . import sqlparts as Q
 from .lake import Lake
 
+# Jobs of this module that are registered as queries.
+QUERIES = (
+    "budget_vs_actual_monthly",
+)
+
+
 
 def budget_vs_actual_monthly(spark: SparkSession, data_dir: str, years=P.REPORT_YEARS) -> DataFrame:
     """Flagship: each month's euro net revenue against the euro budget, with variance,
