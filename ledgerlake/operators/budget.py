@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import profile as P
@@ -66,3 +66,170 @@ def convert_budget_currency(budget: DataFrame, divisors: dict = P.BUDGET_DIVISOR
 
 def budget_eur_report(budget: DataFrame) -> DataFrame:
     return conform(convert_budget_currency(budget), BUDGET_EUR_COLUMNS)
+
+
+# ---------------------------------------------------------------- report roll-up and phasing
+
+ROLLUP_COLUMNS = (
+    "workbook_type string, budget_month date, market_group string, region string, currency_code string, "
+    "company_group string, budget_amount_raw decimal(38,6), report_k decimal(38,0), existing_k decimal(38,0), "
+    "new_k decimal(38,0), sources string"
+)
+PHASED_COLUMNS = "customer_code string, budget_month date, monthly_amount decimal(38,8)"
+ALLOCATED_COLUMNS = (
+    "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, region string, "
+    "customer_code string, allocated_amount decimal(38,6)"
+)
+RESOLVED_COLUMNS = (
+    "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, customer_code string, "
+    "resolved_code string, matched_by string"
+)
+MAPPED_NAME_COLUMNS = (
+    "workbook_name string, sheet_name string, row_idx int, budget_month date, region string, customer_name string, "
+    "mapped_code string"
+)
+LINKED_REP_COLUMNS = (
+    "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, sales_person string, slp_code int"
+)
+STUB_COLUMNS = "entity string, card_code string, card_name string, is_stub boolean"
+
+
+def thousands_half_up(c: Column) -> Column:
+    """floor(x / 1000 + 0.5): thousands rounded half up, applied after summing."""
+    return F.floor(c * F.lit("0.001").cast("decimal(4,3)") + F.lit("0.5").cast("decimal(2,1)"))
+
+
+def budget_report_rollup(budget: DataFrame, new_prefix: str = f"{P.PLACEHOLDER_PREFIX}{P.PLAN_YEAR % 100}") -> DataFrame:
+    """Budget detail rolled up to report grain in thousands, new business split from existing."""
+    keys = ["workbook_type", "budget_month", "market_group", "region", "currency_code", "company_group"]
+    df = budget.filter(F.col("budget_amount").isNotNull() & (strip_ws("region") != ""))
+    is_new = F.coalesce(strip_ws("customer_code").startswith(new_prefix), F.lit(False))
+    zero = F.lit(0).cast("decimal(19,6)")
+    agg = df.groupBy(*keys).agg(
+        F.sum("budget_amount").alias("budget_amount_raw"),
+        F.coalesce(F.sum(F.when(~is_new, F.col("budget_amount"))), zero).alias("_existing"),
+        F.coalesce(F.sum(F.when(is_new, F.col("budget_amount"))), zero).alias("_new"),
+        F.array_join(F.array_sort(F.collect_set("workbook_name")), "; ").alias("sources"),
+    )
+    agg = agg.withColumns({
+        "report_k": thousands_half_up(F.col("budget_amount_raw")),
+        "existing_k": thousands_half_up(F.col("_existing")),
+        "new_k": thousands_half_up(F.col("_new")),
+    })
+    return conform(agg, ROLLUP_COLUMNS)
+
+
+def phase_annual_budget(annual: DataFrame, year: int, ratios=P.PHASING_RATIOS) -> DataFrame:
+    """Monthly amount = annual x that month's ratio; zero or missing ratios and annuals are skipped.
+
+    `annual` has customer_code and annual. Ratios are a fixed twelve-element literal
+    exploded per account, so the work is linear in the number of accounts.
+    """
+    months = F.array(*[
+        F.struct(F.lit(f"{year}-{m:02d}-01").cast("date").alias("budget_month"),
+                 (F.lit(None) if r is None else F.lit(str(r))).cast("decimal(3,2)").alias("ratio"))
+        for m, r in enumerate(ratios, start=1)
+    ])
+    df = annual.filter(
+        F.col("annual").isNotNull() & (F.col("annual") != 0)
+        & ~F.coalesce(F.lower("customer_code").startswith("total"), F.lit(False))
+    )
+    df = df.select("customer_code", "annual", F.explode(months).alias("m")).select("customer_code", "annual", "m.*")
+    df = df.filter(F.col("ratio").isNotNull() & (F.col("ratio") != 0))
+    df = df.withColumn("monthly_amount", F.col("annual").cast("decimal(29,6)") * F.col("ratio"))
+    return conform(df, PHASED_COLUMNS)
+
+
+def allocate_by_history(regional: DataFrame, targets: DataFrame) -> DataFrame:
+    """Spread regional budget rows over the customers of their (entity, region) by weight.
+
+    `regional`: budget rows with entity, region and amount. `targets`: entity, region,
+    card_code and a non-negative weight. Shares are amount x weight / total weight
+    (equal shares when the total is 0), rounded half up to 6 decimals, and the rounding
+    remainder goes to the largest share (ties: lowest code), so each row's allocations
+    sum exactly to its amount. A row without targets is kept whole with a null code.
+
+    Decimal precision: amount (19,6) x weight (18,8) is exact in 38 digits and the
+    division is rounded once to scale 6, so weights must stay below 1e10 per customer.
+    """
+    reg = regional.withColumn("_row", F.monotonically_increasing_id())
+    tot = targets.groupBy("entity", "region").agg(F.sum("weight").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    t = targets.join(tot, ["entity", "region"])
+    j = reg.join(t, ["entity", "region"], "left")
+    amount = F.col("amount").cast("decimal(19,6)")
+    share = F.when(F.col("_total") > 0,
+                   (amount * F.col("weight").cast("decimal(18,8)")) / F.col("_total").cast("decimal(28,8)")
+                   ).otherwise(amount / F.col("_n").cast("decimal(10,0)"))
+    j = j.withColumn("_share", F.round(share, 6).cast("decimal(38,6)"))
+    w = Window.partitionBy("_row")
+    rank = F.row_number().over(Window.partitionBy("_row").orderBy(F.col("_share").desc(), F.col("card_code").asc()))
+    remainder = amount - F.sum("_share").over(w)
+    j = j.withColumn("allocated_amount", F.when(F.col("card_code").isNull(), amount)
+                     .when(rank == 1, F.col("_share") + remainder).otherwise(F.col("_share")))
+    return conform(j.withColumn("customer_code", F.col("card_code")), ALLOCATED_COLUMNS)
+
+
+def resolve_customer(budget: DataFrame, customers: DataFrame, weak_prefix: str = P.PLACEHOLDER_PREFIX) -> DataFrame:
+    """Resolve budget rows to customer codes: replace weak placeholder codes, then fall back to names."""
+    df = budget.withColumn("_name", F.lower(strip_ws("customer_name")))
+    weak = F.coalesce(F.col("code_norm").startswith(weak_prefix), F.lit(False))
+    strong = F.when(~weak, F.col("code_norm"))
+    pref = df.groupBy("entity", "_name").agg(
+        F.count_distinct(strong).alias("_n_strong"), F.min(strong).alias("_strong"),
+        F.count_distinct("code_norm").alias("_n_all"), F.min("code_norm").alias("_any"),
+    ).select("entity", "_name", F.when(F.col("_n_strong") == 1, F.col("_strong"))
+             .when(F.col("_n_all") == 1, F.col("_any")).alias("_preferred"))
+    df = df.join(pref, ["entity", "_name"], "left")
+    df = df.withColumn("_resolved", F.when((weak | F.col("code_norm").isNull()) & F.col("_preferred").isNotNull(),
+                                           F.col("_preferred")).otherwise(F.col("code_norm")))
+    known = customers.select("entity", F.col("card_code").alias("_resolved"), F.lit(True).alias("_by_code"))
+    by_name = (customers.groupBy("entity", F.lower(strip_ws("card_name")).alias("_name"))
+               .agg(F.count(F.lit(1)).alias("_cnt"), F.min("card_code").alias("_name_code"))
+               .filter(F.col("_cnt") == 1).drop("_cnt"))
+    df = df.join(known, ["entity", "_resolved"], "left").join(by_name, ["entity", "_name"], "left")
+    df = df.withColumns({
+        "matched_by": F.when(F.col("_by_code"), F.lit("code")).when(F.col("_name_code").isNotNull(), F.lit("name"))
+        .otherwise(F.lit("none")),
+        "resolved_code": F.when(F.col("_by_code"), F.col("_resolved"))
+        .when(F.col("_name_code").isNotNull(), F.col("_name_code")).otherwise(F.col("_resolved")),
+    })
+    return conform(df, RESOLVED_COLUMNS)
+
+
+def map_unambiguous_names(budget: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Give a regional row (no code) the customer name of its region when the region has one customer."""
+    single = (mapping.groupBy("market_group", "region")
+              .agg(F.count_distinct("card_code").alias("_n"), F.min("card_code").alias("_code"),
+                   F.min_by("customer_name", "card_code").alias("_mname"))
+              .filter(F.col("_n") == 1).drop("_n"))
+    single = single.select(F.col("market_group").alias("_mg"), F.col("region").alias("_rg"), "_code", "_mname")
+    df = budget.withColumns({"_mg": strip_ws("market_group"), "_rg": strip_ws("region")})
+    df = df.join(single, ["_mg", "_rg"], "left")
+    regional = F.col("code_norm").isNull()
+    df = df.withColumns({
+        "customer_name": F.when(regional & F.col("_code").isNotNull(), F.col("_mname")).otherwise(F.col("customer_name")),
+        "mapped_code": F.when(regional, F.col("_code")).otherwise(F.col("code_norm")),
+    })
+    return conform(df, MAPPED_NAME_COLUMNS)
+
+
+def link_salesperson_by_name(budget: DataFrame, salespeople: DataFrame) -> DataFrame:
+    """Salesperson code per budget row from the owner's name; repeated names take the lowest code."""
+    lookup_ = salespeople.groupBy("entity", F.col("slp_name").alias("_name")).agg(F.min("slp_code").alias("slp_code"))
+    df = budget.withColumn("_name", blank_to_null("sales_person")).join(lookup_, ["entity", "_name"], "left")
+    return conform(df, LINKED_REP_COLUMNS)
+
+
+def insert_missing_stubs(dim: DataFrame, budget: DataFrame, placeholder_prefix: str = P.PLACEHOLDER_PREFIX) -> DataFrame:
+    """Members plus tagged stubs for budget accounts missing from them; idempotent.
+
+    `dim` has entity, card_code, card_name and is_stub. Only real members (is_stub false)
+    count as present, so re-running on the output rebuilds the same stubs, once each.
+    """
+    members = dim.filter(~F.col("is_stub")).select("entity", "card_code", "card_name", "is_stub")
+    cand = budget.filter(F.col("code_norm").isNotNull() & ~F.col("code_norm").startswith(placeholder_prefix))
+    stubs = (cand.groupBy("entity", F.col("code_norm").alias("card_code"))
+             .agg(F.min(strip_ws("customer_name")).alias("card_name"))
+             .join(members.select("entity", "card_code"), ["entity", "card_code"], "left_anti")
+             .withColumn("is_stub", F.lit(True)))
+    return conform(members.unionByName(stubs), STUB_COLUMNS)
