@@ -169,8 +169,12 @@ def allocate_by_history(regional: DataFrame, targets: DataFrame) -> DataFrame:
     return conform(j.withColumn("customer_code", F.col("card_code")), ALLOCATED_COLUMNS)
 
 
-def resolve_customer(budget: DataFrame, customers: DataFrame, weak_prefix: str = P.PLACEHOLDER_PREFIX) -> DataFrame:
-    """Resolve budget rows to customer codes: replace weak placeholder codes, then fall back to names."""
+def resolve_customer(budget: DataFrame, customers: DataFrame, weak_prefix: str = P.PLACEHOLDER_PREFIX,
+                     keep_columns: bool = False) -> DataFrame:
+    """Resolve budget rows to customer codes: replace weak placeholder codes, then fall back to names.
+
+    With `keep_columns`, all budget columns are kept next to resolved_code and matched_by.
+    """
     df = budget.withColumn("_name", F.lower(strip_ws("customer_name")))
     weak = F.coalesce(F.col("code_norm").startswith(weak_prefix), F.lit(False))
     strong = F.when(~weak, F.col("code_norm"))
@@ -193,6 +197,8 @@ def resolve_customer(budget: DataFrame, customers: DataFrame, weak_prefix: str =
         "resolved_code": F.when(F.col("_by_code"), F.col("_resolved"))
         .when(F.col("_name_code").isNotNull(), F.col("_name_code")).otherwise(F.col("_resolved")),
     })
+    if keep_columns:
+        return df.drop(*[c for c in df.columns if c.startswith("_")])
     return conform(df, RESOLVED_COLUMNS)
 
 
@@ -213,10 +219,12 @@ def map_unambiguous_names(budget: DataFrame, mapping: DataFrame) -> DataFrame:
     return conform(df, MAPPED_NAME_COLUMNS)
 
 
-def link_salesperson_by_name(budget: DataFrame, salespeople: DataFrame) -> DataFrame:
+def link_salesperson_by_name(budget: DataFrame, salespeople: DataFrame, keep_columns: bool = False) -> DataFrame:
     """Salesperson code per budget row from the owner's name; repeated names take the lowest code."""
     lookup_ = salespeople.groupBy("entity", F.col("slp_name").alias("_name")).agg(F.min("slp_code").alias("slp_code"))
     df = budget.withColumn("_name", blank_to_null("sales_person")).join(lookup_, ["entity", "_name"], "left")
+    if keep_columns:
+        return df.drop("_name")
     return conform(df, LINKED_REP_COLUMNS)
 
 
