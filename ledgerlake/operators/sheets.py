@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import conform
+
 SHEET = ["workbook", "sheet"]
 ROW = ["workbook", "sheet", "row_idx"]
 
@@ -353,3 +355,70 @@ def sum_component_rows(cells: DataFrame) -> DataFrame:
     total = F.round(F.sum(F.col("number").cast("decimal(38,10)")), 1).cast("decimal(38,1)")
     return (vals.groupBy("workbook", "budget_month").agg(total.alias("total_k"))
             .where(F.col("total_k") != 0))
+
+
+# ---------------------------------------------------------------- sections and fallbacks
+
+# Summary rows that open a section: the block title (a unit in brackets) and memo blocks.
+SECTION_MARKER_PATTERN = r"^(memo\b.*|.*\(k[a-z]{3}\))$"
+SECTION_COLUMNS = (
+    "workbook string, sheet string, section string, row_idx int, label string, repeated boolean, "
+    "budget_month date, amount decimal(38,0)"
+)
+
+
+def extract_section_rows(cells: DataFrame) -> DataFrame:
+    """Monthly values of summary lines with the section they sit in, scaled from thousands to units.
+
+    A section starts at a marker row (title or memo) and runs to the next marker; a
+    marker row that holds numbers belongs to its own section. `repeated` marks labels
+    found in more than one section of the sheet. The section of a row is the last
+    marker at or above it: a running `last(..., ignorenulls)` over one sheet's rows.
+    """
+    summary = cells.where(F.col("sheet") == SUMMARY_SHEET)
+    label = F.lower(F.trim(F.regexp_replace("text", r"\s+", " ")))
+    labels = summary.where(F.col("col_idx") == 1).select(*ROW, label.alias("label")).where(F.col("label").isNotNull())
+    marker = F.when(F.col("label").rlike(SECTION_MARKER_PATTERN), F.col("label"))
+    w = Window.partitionBy(*SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labels = labels.withColumn("section", F.last(marker, ignorenulls=True).over(w))
+    labels = labels.withColumn("section", F.coalesce("section", F.lit("(top)")))
+    sections = labels.groupBy(*SHEET, "label").agg(F.count_distinct("section").alias("_n"))
+    months = detect_month_columns(summary).select(*SHEET, "col_idx", F.col("month").alias("budget_month"))
+    nums = summary.where(F.col("number").isNotNull()).join(months, SHEET + ["col_idx"]).select(*ROW, "budget_month", "number")
+    df = labels.join(nums, ROW).join(sections, SHEET + ["label"])
+    amount = F.round(F.col("number").cast("decimal(38,10)") * THOUSAND, 0).cast("decimal(38,0)")
+    return df.select(*SHEET, "section", "row_idx", "label", (F.col("_n") > 1).alias("repeated"), "budget_month",
+                     amount.alias("amount"))
+
+
+FALLBACK_COLUMNS = "workbook string, budget_month date, amount decimal(38,6), source string"
+FALLBACK_LINE = "total"
+
+
+def fill_missing_from_fallback(detail: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Per workbook and month: the detail total, or the fallback figure where the detail has no month.
+
+    `detail` and `fallback` hold (workbook, budget_month, amount). Only workbooks that
+    have detail rows are completed, and only in months their fallback covers.
+    """
+    d = detail.groupBy("workbook", "budget_month").agg(F.sum("amount").cast("decimal(38,6)").alias("_d"))
+    f = fallback.groupBy("workbook", "budget_month").agg(F.sum("amount").cast("decimal(38,6)").alias("_f"))
+    books = d.select("workbook").distinct()
+    df = d.join(f.join(books, "workbook", "left_semi"), ["workbook", "budget_month"], "full")
+    df = df.withColumns({"amount": F.coalesce("_d", "_f"),
+                         "source": F.when(F.col("_d").isNotNull(), F.lit("detail")).otherwise(F.lit("fallback"))})
+    return conform(df, FALLBACK_COLUMNS)
+
+
+CELL_COLUMNS = (
+    "workbook string, sheet string, sheet_idx int, row_idx int, col_idx int, value_type string, value string, "
+    "text string, number double, date date"
+)
+
+
+def read_workbook_cells(cells: DataFrame) -> DataFrame:
+    """One row per non-empty cell with its position, value type and value as text; empty sheets dropped."""
+    kind = (F.when(F.col("date").isNotNull(), F.lit("date")).when(F.col("number").isNotNull(), F.lit("number"))
+            .otherwise(F.lit("text")))
+    df = cells.where(F.col("row_idx").isNotNull() & is_nonempty())
+    return conform(df.withColumns({"value_type": kind, "value": cell_value()}), CELL_COLUMNS)

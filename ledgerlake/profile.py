@@ -201,3 +201,24 @@ REP_TERRITORY = {("NORDA", 1): 1}
 
 # Pooled channel labels of the budget: '<region> other accounts' spreads over that region's accounts.
 POOLED_LABEL_PATTERN = r"(?i)^\s*(.+?)\s+other accounts\s*$"
+
+# ---------------------------------------------------------------- budget sources and reconciliation
+
+# Budget sources the plan expects: (kind, name). Workbook families come from the detail,
+# comparison sources from the group's files.
+EXPECTED_BUDGET_SOURCES = [
+    ("workbook_family", "regional_accounts"),
+    ("workbook_family", "key_accounts"),
+    ("workbook_family", "online"),
+    ("workbook_family", "export"),
+    ("reference", "group_plan_regions"),
+    ("reference", "group_plan_salespeople"),
+    ("reference", "group_plan_channels"),
+]
+# Declared fixes before reconciling with the comparison budget.
+# Region labels of the comparison files -> our labels (upper case).
+RECON_REGION_ALIASES = {"SCOTLAND AND WALES": "SCOTLAND & WALES", "ALPS-EAST": "ALPS EAST", "ALPS-WEST": "ALPS WEST"}
+# Owner used where a salesperson-family row names none.
+RECON_DEFAULT_OWNER = "UNASSIGNED"
+# Comparison families whose zero rows are dropped before matching.
+RECON_DROP_ZERO_SOURCES = ("group_plan_salespeople",)
