@@ -143,7 +143,8 @@ def phase_annual_budget(annual: DataFrame, year: int, ratios=P.PHASING_RATIOS) -
 def allocate_by_history(regional: DataFrame, targets: DataFrame) -> DataFrame:
     """Spread regional budget rows over the customers of their (entity, region) by weight.
 
-    `regional`: budget rows with entity, region and amount. `targets`: entity, region,
+    `regional`: budget rows keyed by workbook, sheet, row and month, with entity,
+    region and amount. `targets`: entity, region,
     card_code and a non-negative weight. Shares are amount x weight / total weight
     (equal shares when the total is 0), rounded half up to 6 decimals, and the rounding
     remainder goes to the largest share (ties: lowest code), so each row's allocations
@@ -152,20 +153,27 @@ def allocate_by_history(regional: DataFrame, targets: DataFrame) -> DataFrame:
     Decimal precision: amount (19,6) x weight (18,8) is exact in 38 digits and the
     division is rounded once to scale 6, so weights must stay below 1e10 per customer.
     """
-    reg = regional.withColumn("_row", F.monotonically_increasing_id())
+    row_key = ["workbook_name", "sheet_name", "row_idx", "budget_month"]
     tot = targets.groupBy("entity", "region").agg(F.sum("weight").alias("_total"), F.count(F.lit(1)).alias("_n"))
     t = targets.join(tot, ["entity", "region"])
-    j = reg.join(t, ["entity", "region"], "left")
+    j = regional.join(t, ["entity", "region"], "left")
     amount = F.col("amount").cast("decimal(19,6)")
     share = F.when(F.col("_total") > 0,
                    (amount * F.col("weight").cast("decimal(18,8)")) / F.col("_total").cast("decimal(28,8)")
                    ).otherwise(amount / F.col("_n").cast("decimal(10,0)"))
     j = j.withColumn("_share", F.round(share, 6).cast("decimal(38,6)"))
-    w = Window.partitionBy("_row")
-    rank = F.row_number().over(Window.partitionBy("_row").orderBy(F.col("_share").desc(), F.col("card_code").asc()))
-    remainder = amount - F.sum("_share").over(w)
+    # Per budget row: the sum of its shares and the code that takes the remainder (largest
+    # share, then lowest code), from one aggregate that combines map-side; the remainder
+    # joins back on (row, code), a unique key, so no row's targets meet in one task.
+    spread = j.filter(F.col("card_code").isNotNull())
+    rem = spread.groupBy(*row_key).agg(
+        F.sum("_share").alias("_sum"), F.first("amount").alias("_amount"),
+        F.min_by("card_code", F.struct((-F.col("_share")).alias("s"), F.col("card_code").alias("c"))).alias("card_code"))
+    rem = rem.select(*row_key, "card_code",
+                     (F.col("_amount").cast("decimal(19,6)") - F.col("_sum")).alias("_remainder"))
+    j = j.join(rem, row_key + ["card_code"], "left")
     j = j.withColumn("allocated_amount", F.when(F.col("card_code").isNull(), amount)
-                     .when(rank == 1, F.col("_share") + remainder).otherwise(F.col("_share")))
+                     .otherwise(F.col("_share") + F.coalesce(F.col("_remainder"), F.lit(0))))
     return conform(j.withColumn("customer_code", F.col("card_code")), ALLOCATED_COLUMNS)
 
 
