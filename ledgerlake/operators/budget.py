@@ -249,3 +249,48 @@ def insert_missing_stubs(dim: DataFrame, budget: DataFrame, placeholder_prefix:
              .join(members.select("entity", "card_code"), ["entity", "card_code"], "left_anti")
              .withColumn("is_stub", F.lit(True)))
     return conform(members.unionByName(stubs), STUB_COLUMNS)
+
+
+VERSION_DIFF_COLUMNS = (
+    "workbook_stem string, workbook_type string, version string, previous_version string, account string, budget_month date, "
+    "previous_amount decimal(38,6), amount decimal(38,6), change decimal(38,6), status string"
+)
+
+
+def budget_version_diff(budget: DataFrame) -> DataFrame:
+    """Month-by-month change of each account's budget between consecutive versions of a workbook.
+
+    A workbook stem is its name without the ' vN' suffix; each stem and workbook family
+    is compared with itself. Versions are ordered by
+    the tagged version date, then N. Copies ('(copy)' in the name) are left out. An
+    account is the normalised code, else the lower-cased name. Each version is paired
+    with its predecessor (a window over the few distinct versions of one stem), and the
+    two versions' account-month totals meet in a full outer join on the pair.
+    """
+    from pyspark.sql import Window
+
+    name = F.col("workbook_name")
+    base = budget.filter(~name.contains("(copy)")).withColumns({
+        "workbook_stem": F.regexp_replace(name, r"\s+v\d+\b.*$", ""),
+        "_n": F.regexp_extract(name, r"\bv(\d+)\b", 1).try_cast("int"),
+        "account": F.coalesce(F.col("code_norm"), F.lower(strip_ws("customer_name"))),
+    }).withColumn("version", F.concat_ws(" v", F.col("budget_version"), F.col("_n").cast("string")))
+    totals = base.groupBy("workbook_stem", "workbook_type", "version", "account", "budget_month").agg(
+        F.sum("budget_amount").cast("decimal(38,6)").alias("amount"))
+    versions = base.select("workbook_stem", "workbook_type", "version", "budget_version", "_n").distinct()
+    w = Window.partitionBy("workbook_stem", "workbook_type").orderBy("budget_version", F.col("_n").asc_nulls_first(), "version")
+    pairs = (versions.withColumn("previous_version", F.lag("version").over(w))
+             .filter(F.col("previous_version").isNotNull()).select("workbook_stem", "workbook_type", "version", "previous_version"))
+    cur = totals.join(pairs, ["workbook_stem", "workbook_type", "version"])
+    old = (totals.withColumnRenamed("version", "previous_version").withColumnRenamed("amount", "previous_amount")
+           .join(pairs, ["workbook_stem", "workbook_type", "previous_version"]))
+    df = cur.join(old, ["workbook_stem", "workbook_type", "version", "previous_version", "account", "budget_month"], "full")
+    zero = F.lit(0).cast("decimal(38,6)")
+    df = df.withColumns({
+        "change": F.coalesce("amount", zero) - F.coalesce("previous_amount", zero),
+        "status": F.when(F.col("previous_amount").isNull() & F.col("amount").isNotNull(), F.lit("added"))
+        .when(F.col("amount").isNull() & F.col("previous_amount").isNotNull(), F.lit("removed"))
+        .when(F.coalesce("amount", zero) == F.coalesce("previous_amount", zero), F.lit("unchanged"))
+        .otherwise(F.lit("changed")),
+    })
+    return conform(df, VERSION_DIFF_COLUMNS)

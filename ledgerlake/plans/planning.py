@@ -169,3 +169,39 @@ INSERT_MISSING_STUBS_SQL = Q.with_star(f"""
 SELECT * FROM m
 UNION ALL
 SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.entity = s.entity AND m.card_code = s.card_code)""")
+
+
+def budget_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook, account and month: the budget in each version against the version before it."""
+    return B.budget_version_diff(Lake(spark, data_dir).budget)
+
+
+BUDGET_VERSION_DIFF_SQL = Q.with_star(f"""
+, base AS (
+  SELECT regexp_replace(workbook_name, '\\s+v\\d+\\b.*$', '') AS workbook_stem, workbook_type,
+         TRY_CAST(NULLIF(regexp_extract(workbook_name, '\\bv(\\d+)\\b', 1), '') AS INTEGER) AS n,
+         budget_version, coalesce(code_norm, lower({Q.strip('customer_name')})) AS account, budget_month, budget_amount
+  FROM budget WHERE NOT contains(workbook_name, '(copy)'))
+, b AS (SELECT *, concat_ws(' v', budget_version, CAST(n AS VARCHAR)) AS version FROM base)
+, t AS (SELECT workbook_stem, workbook_type, version, account, budget_month, CAST(sum(budget_amount) AS DECIMAL(38,6)) AS amount
+        FROM b GROUP BY ALL)
+, v AS (SELECT DISTINCT workbook_stem, workbook_type, version, budget_version, n FROM b)
+, p AS (SELECT * FROM (SELECT workbook_stem, workbook_type, version,
+                              lag(version) OVER (PARTITION BY workbook_stem, workbook_type ORDER BY budget_version, n NULLS FIRST, version)
+                              AS previous_version FROM v) x WHERE previous_version IS NOT NULL)
+, cur AS (SELECT t.*, p.previous_version FROM t JOIN p USING (workbook_stem, workbook_type, version))
+, old AS (SELECT p.workbook_stem, p.workbook_type, p.version, p.previous_version, t.account, t.budget_month, t.amount AS previous_amount
+          FROM t JOIN p ON p.workbook_stem = t.workbook_stem AND p.workbook_type = t.workbook_type
+                  AND p.previous_version = t.version)
+SELECT coalesce(cur.workbook_stem, old.workbook_stem) AS workbook_stem,
+       coalesce(cur.workbook_type, old.workbook_type) AS workbook_type, coalesce(cur.version, old.version) AS version,
+       coalesce(cur.previous_version, old.previous_version) AS previous_version,
+       coalesce(cur.account, old.account) AS account, coalesce(cur.budget_month, old.budget_month) AS budget_month,
+       previous_amount, amount, coalesce(amount, 0) - coalesce(previous_amount, 0) AS change,
+       CASE WHEN previous_amount IS NULL AND amount IS NOT NULL THEN 'added'
+            WHEN amount IS NULL AND previous_amount IS NOT NULL THEN 'removed'
+            WHEN coalesce(amount, 0) = coalesce(previous_amount, 0) THEN 'unchanged' ELSE 'changed' END AS status
+FROM cur FULL JOIN old ON cur.workbook_stem IS NOT DISTINCT FROM old.workbook_stem
+     AND cur.workbook_type = old.workbook_type AND cur.version = old.version
+     AND cur.previous_version = old.previous_version AND cur.account IS NOT DISTINCT FROM old.account
+     AND cur.budget_month IS NOT DISTINCT FROM old.budget_month""")
