@@ -66,8 +66,20 @@ class Gold(Lake):
         return C.build_dim_customer(self.customers, self.mapping, self.overrides, self.budget, reps)
 
     def basis_revenue(self, year: int = P.BASIS_YEAR) -> DataFrame:
-        return (self.fact_sales.filter(F.year("doc_date") == year)
-                .groupBy("entity", "card_code").agg(F.sum("revenue_eur").alias("revenue")))
+        """Euro revenue per customer in the basis year, as the sales fact counts it.
+
+        Computed from the merged history without the fact's product and salesperson
+        joins: only the intercompany exclusion and the euro rate change revenue.
+        """
+        from ..functions.columns import strip_ws
+        from ..operators import star as G
+
+        lines = self.merged_sales.filter(F.year("doc_date") == year).withColumn("card_code", strip_ws("card_code"))
+        intercompany = self.customers.filter(F.lower("card_name").contains("intercompany")).select("entity", "card_code")
+        lines = lines.join(intercompany, ["entity", "card_code"], "left_anti")
+        _, rate = G.actual_rate("entity")
+        revenue = F.coalesce(F.col("net_revenue"), F.lit(0).cast("decimal(19,6)")) * rate
+        return lines.groupBy("entity", "card_code").agg(F.sum(revenue).alias("revenue"))
 
     @property
     def fact_budget(self) -> DataFrame:
