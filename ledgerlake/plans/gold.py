@@ -7,6 +7,8 @@ did; `publish_star_schema` runs the whole build and writes all six tables togeth
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ..functions.columns import conform
 from ..operators import customers as C
 from ..operators import fact_budget as FB
 from ..operators import salespeople as R
-from ..session import fresh_dir
+from ..session import cut_lineage, fresh_dir
 from ..sources.sinks import publish_gold
 from .lake import Lake
 
@@ -40,27 +42,27 @@ QUERIES = (
 class Gold(Lake):
     """The lake's tables plus the gold dimensions, all lazy."""
 
-    @property
+    @cached_property
     def overrides(self) -> DataFrame:
         return C.overrides_frame(self.spark)
 
-    @property
+    @cached_property
     def hierarchy(self) -> DataFrame:
         return C.hierarchy_of(self.customers, self.mapping, self.overrides)
 
-    @property
+    @cached_property
     def territories(self) -> DataFrame:
         return R.merge_territory_sources([
             ("explicit", R.explicit_territories(self.spark)),
             ("customers", R.territories_from_customers(self.customers)),
         ])
 
-    @property
+    @cached_property
     def dim_salesperson(self) -> DataFrame:
         enriched = R.enrich_salespeople(self.salespeople)
         return R.build_dim_salesperson(enriched, self.territories, R.sub_regions_by_name(self.table("budget_detail")))
 
-    @property
+    @cached_property
     def dim_customer(self) -> DataFrame:
         reps = self.dim_salesperson.select("entity", "slp_code", "sub_region")
         return C.build_dim_customer(self.customers, self.mapping, self.overrides, self.budget, reps)
@@ -81,10 +83,14 @@ class Gold(Lake):
         revenue = F.coalesce(F.col("net_revenue"), F.lit(0).cast("decimal(19,6)")) * rate
         return lines.groupBy("entity", "card_code").agg(F.sum(revenue).alias("revenue"))
 
-    @property
+    @cached_property
     def fact_budget(self) -> DataFrame:
-        return FB.build_fact_budget(self.budget, self.dim_customer, self.dim_salesperson,
-                                    self.customers, self.salespeople, self.basis_revenue())
+        """The budget fact against checkpointed dimensions, so its plan does not repeat their lineage."""
+        reps = cut_lineage(self.dim_salesperson)
+        customers = cut_lineage(C.build_dim_customer(self.customers, self.mapping, self.overrides, self.budget,
+                                                     reps.select("entity", "slp_code", "sub_region")))
+        return FB.build_fact_budget(self.budget, customers, reps, self.customers, self.salespeople,
+                                    self.basis_revenue())
 
 
 def classify_customers(spark: SparkSession, data_dir: str) -> DataFrame:

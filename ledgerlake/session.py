@@ -48,3 +48,16 @@ def build_session(app: str = "ledgerlake", cores: str = "*", shuffle_partitions:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def cut_lineage(df):
+    """`df` computed once and saved below the work root, returned as a DataFrame over the saved copy.
+
+    Uses Spark's reliable checkpoint, so the copy lives in the shared folder and
+    survives the loss of the executors that computed it; later plans start from it
+    instead of repeating its lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession) + "/rdd-checkpoints")
+    return df.checkpoint(eager=True)
