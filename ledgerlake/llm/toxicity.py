@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.llm.lookup import WordLookup
 from ledgerlake.llm.words import slices
@@ -213,11 +214,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     return ToxicityModel(terms, stems, logistic_weights(np.array([r["features"] for r in sample]), np.array([r["toxic"] for r in sample])))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` (0 to 1) of each whole text; null and empty texts get the score of a text without terms.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """`docs` with the toxicity (0 to 1) of each whole text in a column `name`, which replaces one of that name.
 
-    Rows stay in their partitions; the model, of bounded size, travels with the job.
+    Null and empty texts get the score of a text without terms. Rows stay in their
+    partitions; the model, of bounded size, travels with the job.
     """
+    docs = docs.drop(name)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = TermAutomaton(model.terms, model.stems)
         words = WordLookup(lambda missing: word_kinds(automaton, missing))
@@ -225,9 +229,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for part in slices(batch, "text", 1 << 20):
                 found = features([t or "" for t in part["text"].to_pylist()], words)
                 scores = 1 / (1 + np.exp(-np.clip(found @ model.weights[:-1] + model.weights[-1], -30, 30)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(scores)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, name])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add(name, "double"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -238,5 +242,5 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that never saw the labels of held-out ones."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    scored = score_toxicity(docs, fit_toxicity(docs, labels.filter(~held_out())))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels.filter(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
