@@ -63,7 +63,7 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
 
 
 def find_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """A row for each stretch: document, first start, number of starts, hash of the core, 128-bit hash of all bytes."""
+    """A row for each stretch: document, first start, number of starts, hash of the core, hash of all bytes; the hashes make 128 bits."""
     for batch in batches:
         for part in slices(batch, "text", 1 << 21):
             data, at = text_bytes(part["text"])
@@ -73,12 +73,11 @@ def find_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             after = anchor + CORE <= first + length
             core = scramble(cores[np.where(after, anchor, anchor + GRAM - CORE)] + after.astype(np.uint64)) if len(first) else cores
             raw = data.tobytes()
-            marks = b"".join(hashlib.blake2b(raw[a : b + length - 1], digest_size=16).digest() for a, b in zip(first.tolist(), last.tolist()))
-            marks = np.frombuffer(marks, np.int64).reshape(-1, 2)
+            marks = b"".join(hashlib.blake2b(raw[a : b + length - 1], digest_size=8).digest() for a, b in zip(first.tolist(), last.tolist()))
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"].take(pa.array(owner)), pa.array(first - at[owner], pa.int64()), pa.array(last - first, pa.int32()),
-                pa.array(core.view(np.int64)), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-            ], ["doc_id", "first", "starts", "core", "mark_1", "mark_2"])
+                pa.array(core.view(np.int64)), pa.array(np.frombuffer(marks, np.int64)),
+            ], ["doc_id", "first", "starts", "core", "mark"])
 
 
 def suffix_array(text: bytes, depth: int) -> list[int]:
@@ -220,16 +219,16 @@ def without_repeats(docs: DataFrame, length: int = 400, most_stretches: int = MO
 
     Equal strings choose equal anchors, so it is enough to compare the stretches of text
     around anchors with an equal core. Stretches that are equal as a whole are found by
-    a 128-bit hash. Of each kind of the others one is sent, with all that share its core,
+    128 bits of hashes. Of each kind of the others one is sent, with all that share its core,
     to a task that finds equal strings as neighbours in a suffix array.
     """
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    kinds = "doc_id long, first long, starts int, core long, mark_1 long, mark_2 long"
+    kinds = "doc_id long, first long, starts int, core long, mark long"
     docs.mapInArrow(lambda rows: find_stretches(rows, length), kinds).write.parquet(f"{path}/stretches")
     found = spark.read.parquet(f"{path}/stretches")
 
-    kind = ["core", "mark_1", "mark_2"]
+    kind = ["core", "mark"]
     found.groupBy(*kind).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "starts")).alias("at")).write.parquet(f"{path}/kinds")
     different = spark.read.parquet(f"{path}/kinds")
     cores = different.groupBy("core").agg(F.count("*").alias("stretches")).filter("stretches > 1")
