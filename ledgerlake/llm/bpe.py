@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from ledgerlake.sources.tables import read_table
 
 #: The published split pattern of the vocabulary: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space that doesn't begin a word.
+LOOSE = re.compile(r" (?!\S)")
 ROOT, DEAD = 0, -1
 #: A rank above all others.
 LATE = 1 << 40
@@ -199,6 +203,22 @@ class Transducer:
         return ids + self.follow(state, b"")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(ranks: bytes) -> WordLookup:
+    """Gives words their ids as 32-bit integers; a worker keeps it, with all it has learned, for its next tasks."""
+    transducer, split = Transducer(read_ranks(ranks.splitlines())), regex.compile(SPLIT)
+    pieces: dict[str, bytes] = {}
+
+    def one(piece: str) -> bytes:
+        if piece not in pieces:
+            if len(pieces) > 900_000:
+                pieces.clear()
+            pieces[piece] = np.array(transducer(piece.encode()), np.int32).tobytes()
+        return pieces[piece]
+
+    return WordLookup(lambda missing: (b"".join(map(one, split.findall(w))) for w in missing), limit=250_000)
+
+
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """`doc_id` and the ids of each whole text, by the ranks of a .tiktoken file.
 
@@ -211,17 +231,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lines)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, split = Transducer(read_ranks(shared.value.splitlines())), regex.compile(SPLIT)
-        pieces: dict[str, bytes] = {}
-
-        def one(piece: str) -> bytes:
-            if piece not in pieces:
-                if len(pieces) > 400_000:
-                    pieces.clear()
-                pieces[piece] = np.array(transducer(piece.encode()), np.int32).tobytes()
-            return pieces[piece]
-
-        words = WordLookup(lambda missing: (b"".join(map(one, split.findall(w))) for w in missing))
+        words = word_encoder(shared.value)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 ids = [b"".join(x) for x in words(map(spaced_words, part["text"].to_pylist()))]
@@ -236,6 +246,10 @@ def spaced_words(text: str | None) -> list[str]:
     """Cut a text where no piece of the split pattern can cross: before a space that other than white space follows."""
     if not text:
         return []
+    if not LOOSE.search(text):
+        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
+        if words:
+            return words if words[0] else words[1:]
     first, *rest = text.split(" ")
     words = [first] if first else []
     held = ""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -9,20 +10,24 @@ from typing import Any
 class WordLookup:
     """Values of words: from a fixed table first, then a cache that computes what it misses in bulk.
 
-    The cache is emptied once it holds `limit` words, so memory stays bounded however
-    many different words a worker meets; results never depend on what it holds.
+    Once the cache holds `limit` words, all are dropped but those in use at that moment,
+    so memory stays bounded however many different words a worker meets; results never
+    depend on what it holds.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], table: dict[str, Any] | None = None, limit: int = 400_000) -> None:
         self.compute, self.table, self.limit = compute, table or {}, limit
         self.held = dict(self.table)
+        # Lists of words are many objects without cycles; searching them for cycles often only costs time.
+        gc.set_threshold(200_000, 20, 100)
 
     def __call__(self, texts: Iterable[list[str]]) -> list[list[Any]]:
         """For each list of words the list of their values."""
         texts = list(texts)
+        words = set().union(*texts)
         if len(self.held) > self.limit + len(self.table):
-            self.held = dict(self.table)
-        missing = list(set().union(*texts).difference(self.held))
+            self.held = self.table | {w: self.held[w] for w in words if w in self.held}
+        missing = list(words.difference(self.held))
         self.held.update(zip(missing, self.compute(missing), strict=True))
         get = self.held.__getitem__
         return [list(map(get, words)) for words in texts]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -114,8 +115,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordLookup(word_ids(Tokenizer.from_str(shared.value)))
+        words = word_encoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
@@ -125,6 +125,13 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordLookup:
+    """Gives words their ids; a worker keeps it, with all it has learned, for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordLookup(word_ids(Tokenizer.from_str(definition)), limit=800_000)
+
+
 def word_ids(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[bytes]]:
     """A function that gives the ids of words, many of them in one call of the library.
 
