@@ -55,23 +55,29 @@ DIMENSION_REQUIRED = {
 VERDICT_COLUMNS = "file_path string, status string, errors array<string>, warnings array<string>, rows bigint"
 
 
-def _field_pattern(sep: str) -> str:
-    s = re.escape(sep)
-    return f'(?:^|{s})("(?:[^"]|"")*"|[^{s}"]*)'
+# Columns that a delivered file can have; further ones are ignored.
+MOST_FIELDS = 64
 
 
-def _unquote(x: Column) -> Column:
-    quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-    inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-    return strip_ws(F.when(quoted, inner).otherwise(x))
+def split_fields(line: Column, sep: str) -> Column:
+    """Fields of a CSV line, trimmed, without empty ones at its end; an empty field is null.
 
+    Spark's own CSV reader splits the line, with one all-text schema for every file.
+    """
+    names = [f"f{k}" for k in range(MOST_FIELDS)]
+    parsed = F.from_csv(line, ", ".join(f"{n} string" for n in names), {"sep": sep, "escape": '"', "maxCharsPerColumn": "-1"})
+    # Each lambda names a result, so that the plan holds one parse and not one for each use of it.
+    fields = F.transform(F.array(parsed), lambda row: F.transform(F.array(*[row[n] for n in names]), _text_or_null))
+    return F.when(line.isNotNull(), F.transform(fields, _without_empty_end)[0])
 
-def split_fields(line: Column, sep: str) -> Column:
-    """Fields of a line: double-quoted fields with doubled inner quotes, trailing empty field dropped, trimmed."""
-    raw = F.regexp_extract_all(line, F.lit(_field_pattern(sep)), 1)
-    n = F.size(raw)
-    raw = F.when((n > 0) & (F.element_at(raw, -1) == ""), F.slice(raw, F.lit(1), n - 1)).otherwise(raw)
-    return F.transform(raw, _unquote)
+
+def _text_or_null(field: Column) -> Column:
+    return F.nullif(strip_ws(field), F.lit(""))
+
+
+def _without_empty_end(fields: Column) -> Column:
+    last = F.array_max(F.transform(fields, lambda f, k: F.when(f.isNotNull(), k + 1).otherwise(0)))
+    return F.slice(fields, F.lit(1), last)
 
 
 def split_by(line: Column, sep: Column) -> Column:
@@ -129,13 +135,13 @@ def file_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def canonical_header(header: Column, aliases: dict[str, str]) -> Column:
     """Header names mapped through `aliases` (unknown names kept as they are)."""
     m = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
-    return F.transform(header, lambda h: F.coalesce(F.element_at(m, h), h))
+    return F.transform(header, lambda h: F.coalesce(F.try_element_at(m, h), h))
 
 
 def field(name: str, header_col: str = "header") -> Column:
     """The value of column `name` in a line's fields, null when blank or absent."""
     idx = F.array_position(F.col(header_col), F.lit(name)).cast("int")
-    v = F.when(idx > 0, F.element_at(F.col("fields"), F.greatest(idx, F.lit(1))))
+    v = F.when(idx > 0, F.try_element_at(F.col("fields"), F.greatest(idx, F.lit(1))))
     return F.when(v != "", v)
 
 

@@ -229,7 +229,7 @@ ACCOUNT_COLUMNS = {
     "prior actual": "prior_actual",
     "annual budget": "annual_budget",
 }
-PLACEHOLDER_PATTERN = r"^NKD([0-9]{2})\z"
+PLACEHOLDER_PATTERN = r"^NKD([0-9]{2})"
 
 
 def account_sheet(c: Column) -> Column:

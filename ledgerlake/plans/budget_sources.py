@@ -87,7 +87,7 @@ def canonical_budget_from_workbooks(spark: SparkSession, data_dir: str, root: st
     versions = W.tag_budget_version(cells)
     detail = W.unpivot_monthly_budget(cells, plan_year).join(versions, "workbook", "left").withColumn(
         "budget_version", F.coalesce("budget_version", F.lit("unversioned")))
-    (detail.repartition("budget_version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (detail.hint("rebalance", "budget_version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", ZSTD).partitionBy("budget_version").parquet(f"{root}/budget_detail"))
     W.budget_customer_snapshot(cells, plan_year).write.mode("overwrite").option("compression", ZSTD).parquet(
         f"{root}/budget_accounts")

@@ -71,11 +71,11 @@ def ingest_sales_extracts(spark: SparkSession, data_dir: str, root: str | None =
     """Parse, validate, quarantine, deduplicate and write the silver sales snapshot.
 
     Messages already processed by an earlier run under the same `root` are skipped
-    (their ids are recorded per run), so a rerun adds nothing. Accepted rows go to
-    Parquet partitioned by feed, snapshot date, entity and document year with dynamic
-    partition overwrite (only the partitions this run writes are replaced), each row
-    stamped with the run's single UTC load time. Rejected files go to the dead-letter
-    table with their reason. Returns the silver table read back.
+    (their ids are recorded per run), so a rerun adds nothing. Accepted rows are added to
+    Parquet partitioned by feed, snapshot date, entity and document year, each stamped
+    with the run's single UTC load time; rows of earlier runs stay, and of several
+    versions of a line the one from the later-received file is read. Rejected files go to
+    the dead-letter table with their reason. Returns the silver table read back.
     """
     root = root or fresh_dir(spark, "sales-ingest")
     load_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -87,9 +87,8 @@ def ingest_sales_extracts(spark: SparkSession, data_dir: str, root: str | None =
     verdicts, sales = I.validate_files(I.distinct_files(deliveries))
     rows = I.accepted_sales(verdicts, sales).withColumns({
         "doc_year": F.year("doc_date"), "load_ts": F.lit(load_ts).cast("timestamp_ntz")})
-    silver = conform(rows, SILVER_SALES_COLUMNS + ", doc_year int, load_ts timestamp_ntz")
-    (silver.repartition(*SILVER_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", ZSTD).partitionBy(*SILVER_PARTITIONS).parquet(f"{root}/silver_sales"))
+    silver = conform(rows, SILVER_SALES_COLUMNS + ", doc_year int, load_ts timestamp_ntz, received_ts timestamp_ntz, pos int")
+    (silver.hint("rebalance", *SILVER_PARTITIONS).write.mode("append").option("compression", ZSTD).partitionBy(*SILVER_PARTITIONS).parquet(f"{root}/silver_sales"))
     I.quarantine_rows(verdicts).write.mode("append").option("compression", ZSTD).parquet(f"{root}/dead_letter")
     (deliveries.select("message_id").distinct().withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
      .write.mode("append").parquet(f"{root}/processed_messages"))
@@ -97,10 +96,12 @@ def ingest_sales_extracts(spark: SparkSession, data_dir: str, root: str | None =
                          "doc_num bigint, doc_date date, doc_type string, line_num int, doc_entry bigint, card_code string, "
                          "item_code string, description string, quantity decimal(19,6), net_revenue decimal(19,6), "
                          "slp_code int, update_date date, source_file string, load_ts timestamp_ntz, "
+                         "received_ts timestamp_ntz, pos int, "
                          "feed string, snapshot_date date, entity string, doc_year int")
     if back is None:
         return spark.createDataFrame([], SILVER_SALES_COLUMNS)
-    return conform(back, SILVER_SALES_COLUMNS)
+    key = ["feed", "snapshot_date", "entity", "doc_type", "doc_entry", "line_num"]
+    return conform(I.keep_newest(back, key), SILVER_SALES_COLUMNS)
 
 
 # Dimension tables of the file drop: target -> columns kept (as delivered, text).

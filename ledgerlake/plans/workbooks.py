@@ -224,7 +224,7 @@ account_kinds AS (
   FROM (SELECT *,
                coalesce(CASE WHEN code_num = floor(code_num) THEN CAST(TRY_CAST(code_num AS BIGINT) AS VARCHAR) END,
                         CASE WHEN regexp_full_match(code_text, '[0-9]+') THEN code_text END) AS code,
-               2000 + TRY_CAST(regexp_extract(code_text, '^NKD([0-9]{{2}})$', 1) AS INTEGER) AS ph_year
+               2000 + TRY_CAST(regexp_extract(code_text, '^NKD([0-9]{{2}})', 1) AS INTEGER) AS ph_year
         FROM role_cells)
 ),
 account_rows AS (

@@ -21,10 +21,10 @@ def write_per_partition_csv(df: DataFrame, path: str, by: list[str]) -> None:
 def write_partitioned_snapshot(df: DataFrame, path: str, by: list[str]) -> None:
     """zstd Parquet partitioned by `by`, replacing only the partitions that `df` holds.
 
-    Rows are shuffled on the partition columns first, so each partition folder is
-    written by one task (no small-file explosion at scale).
+    Rows are gathered by the partition columns first, which avoids many small files;
+    Spark splits a partition above the advisory size among several tasks.
     """
-    (df.repartition(*by).write.mode("overwrite")
+    (df.hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", ZSTD)
      .partitionBy(*by).parquet(path))

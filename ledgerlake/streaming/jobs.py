@@ -120,9 +120,10 @@ def ingest_new_deliveries_stream(spark: SparkSession, data_dir: str, root: str |
                                  on_new: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Land every delivered message once, by arrival date, surviving restarts.
 
-    Per micro-batch: the first delivery per message id, minus ids landed by earlier
-    batches (a left anti join against the landed table; the batch's own folder is
-    excluded, so a retry lands the same rows again in place). File bytes are landed
+    Per micro-batch: the first delivery per message id, unless an earlier batch landed
+    that one or one received before it (the batch's own folder is not looked at, so a
+    retry lands the same rows again in place). When a delivery arrives after a later one
+    of the same message, both are landed and the first is read. File bytes are landed
     under `landed/feed=<feed>/folder_date=<date>/` with the file's base name. When a
     batch lands something new, `on_new(landed_rows, batch_id)` runs (by default the
     batch id is recorded in `transform_runs/`), so the downstream transform only
@@ -137,8 +138,9 @@ def ingest_new_deliveries_stream(spark: SparkSession, data_dir: str, root: str |
         new = first_deliveries(batch)
         before = _read_or_none(spark, landed_path, landed_schema)
         if before is not None:
-            seen = before.filter(F.col("batch_id") != batch_id).select("message_id")
-            new = new.join(seen, "message_id", "left_anti")
+            seen = before.filter(F.col("batch_id") != batch_id).select("message_id", F.struct("received_ts", "file_path").alias("_seen"))
+            no_later = F.col("_seen") <= F.struct(new["received_ts"], new["file_path"])
+            new = new.join(seen, (new["message_id"] == seen["message_id"]) & no_later, "left_anti")
         new = new.withColumns({
             "feed": O.feed_of(F.col("file_path")),
             "folder_date": O.folder_date_of(F.col("file_path")),
@@ -146,7 +148,7 @@ def ingest_new_deliveries_stream(spark: SparkSession, data_dir: str, root: str |
             "batch_id": F.lit(batch_id).cast("bigint"),
         }).persist()
         try:
-            (new.repartition("feed", "folder_date").write.mode("overwrite")
+            (new.hint("rebalance", "feed", "folder_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").option("compression", ZSTD)
              .partitionBy("batch_id", "feed", "folder_date").parquet(landed_path))
             if not new.isEmpty():
@@ -163,7 +165,9 @@ def ingest_new_deliveries_stream(spark: SparkSession, data_dir: str, root: str |
     landed = _read_or_none(spark, landed_path, landed_schema)
     if landed is None:
         return spark.createDataFrame([], LANDED_COLUMNS)
-    return conform(landed.withColumn("size", F.octet_length("content").cast("bigint")), LANDED_COLUMNS)
+    sized = landed.withColumn("size", F.octet_length("content").cast("bigint"))
+    first = sized.groupBy("message_id").agg(F.min(F.struct("received_ts", "file_path", "feed", "folder_date", "size")).alias("_f"))
+    return conform(first.select("message_id", "_f.*"), LANDED_COLUMNS)
 
 
 # ---------------------------------------------------------------- failure alerts

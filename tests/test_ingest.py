@@ -124,3 +124,31 @@ def test_sales_values_parse_both_dialects(spark):
     accepted = I.accepted_sales(verdicts, sales)
     assert {r.entity for r in accepted.select("entity").distinct().collect()} == {"NORDA", "BRITA"}
     assert accepted.filter(F.col("feed") == "full").count() == 2
+
+
+def test_fields_equal_the_csv_module(spark):
+    import csv
+
+    # Made-up lines: empty first and last fields, a short line, a long quoted field.
+    lines = [",a,b", "a,b,", "a", '"x, ""y""",2', '"' + "long " * 20_000 + '",z', "a,,c"]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(I.split_fields(F.col("line"), ",").alias("f")).collect()
+    for line, row in zip(lines, got):
+        want = [v.strip() or None for v in next(csv.reader([line]))]
+        while want and want[-1] is None:
+            want.pop()
+        assert row.f == want
+
+
+def test_second_run_keeps_rows_of_the_first(spark, tmp_path):
+    from ledgerlake.plans.ingest import ingest_sales_extracts
+
+    path, schema = str(tmp_path / "data"), "message_id string, received_ts timestamp_ntz, file_path string, content binary"
+    first, other = _files()[0], list(_files()[0])
+    other[0], other[1], other[2] = "another", other[1] + dt.timedelta(hours=1), other[2].replace(".", "_b.", 1)
+    other[3] = other[3].replace(b"=7=", b"=8=")  # the same extract with another document
+    assert other[3] != first[3]
+    root, counts = str(tmp_path / "root"), []
+    for files in ([first], [first, tuple(other)], [first, tuple(other)]):
+        spark.createDataFrame(files, schema).write.mode("overwrite").parquet(f"{path}/delivered_files.parquet")
+        counts.append(ingest_sales_extracts(spark, path, root).count())
+    assert 0 < counts[0] < counts[1] == counts[2]

@@ -31,6 +31,15 @@ def _split(src: str, dst: str, name: str, order: str, parts: int) -> list[str]:
     return paths
 
 
+def test_landing_keeps_first_delivery_in_any_batch_order(spark, sf001):
+    data = tempfile.mkdtemp(prefix="stream-in-")
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    for path in reversed(_split(sf001, data, "delivered_files", "received_ts", 3)):
+        os.rename(path, path[: -len(".part")])
+        got = streams.ingest_new_deliveries_stream(spark, data, root=root, files_per_batch=1)
+    assert_same(got, duck(sf001), streams.INGEST_NEW_DELIVERIES_STREAM_SQL, "reversed")
+
+
 @pytest.mark.parametrize("name,order,job,sql", CASES, ids=[c[2].__name__ for c in CASES])
 def test_stream_restarts_reach_batch_result(spark, sf001, name, order, job, sql):
     data = tempfile.mkdtemp(prefix="stream-in-")
