@@ -257,12 +257,13 @@ VERSION_DIFF_COLUMNS = (
 )
 
 
-def budget_version_diff(budget: DataFrame) -> DataFrame:
+def budget_version_diff(budget: DataFrame, skip_copies: bool = False) -> DataFrame:
     """Month-by-month change of each account's budget between consecutive versions of a workbook.
 
     A workbook stem is its name without the ' vN' suffix; each stem and workbook family
     is compared with itself. Versions are ordered by
-    the tagged version date, then N. Copies ('(copy)' in the name) are left out. An
+    the tagged version date, then N. Copies ('(copy)' in the name) keep that mark in
+    their stem, so they are compared with each other; `skip_copies` leaves them out. An
     account is the normalised code, else the lower-cased name. Each version is paired
     with its predecessor (a window over the few distinct versions of one stem), and the
     two versions' account-month totals meet in a full outer join on the pair.
@@ -270,8 +271,10 @@ def budget_version_diff(budget: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     name = F.col("workbook_name")
-    base = budget.filter(~name.contains("(copy)")).withColumns({
-        "workbook_stem": F.regexp_replace(name, r"\s+v\d+\b.*$", ""),
+    if skip_copies:
+        budget = budget.filter(~name.contains("(copy)"))
+    base = budget.withColumns({
+        "workbook_stem": F.regexp_replace(name, r"\s+v\d+\b[^ (]*", ""),
         "_n": F.regexp_extract(name, r"\bv(\d+)\b", 1).try_cast("int"),
         "account": F.coalesce(F.col("code_norm"), F.lower(strip_ws("customer_name"))),
     }).withColumn("version", F.concat_ws(" v", F.col("budget_version"), F.col("_n").cast("string")))

@@ -178,10 +178,10 @@ def budget_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUDGET_VERSION_DIFF_SQL = Q.with_star(f"""
 , base AS (
-  SELECT regexp_replace(workbook_name, '\\s+v\\d+\\b.*$', '') AS workbook_stem, workbook_type,
+  SELECT regexp_replace(workbook_name, '\\s+v\\d+\\b[^ (]*', '') AS workbook_stem, workbook_type,
          TRY_CAST(NULLIF(regexp_extract(workbook_name, '\\bv(\\d+)\\b', 1), '') AS INTEGER) AS n,
          budget_version, coalesce(code_norm, lower({Q.strip('customer_name')})) AS account, budget_month, budget_amount
-  FROM budget WHERE NOT contains(workbook_name, '(copy)'))
+  FROM budget)
 , b AS (SELECT *, concat_ws(' v', budget_version, CAST(n AS VARCHAR)) AS version FROM base)
 , t AS (SELECT workbook_stem, workbook_type, version, account, budget_month, CAST(sum(budget_amount) AS DECIMAL(38,6)) AS amount
         FROM b GROUP BY ALL)
