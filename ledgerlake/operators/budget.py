@@ -140,41 +140,45 @@ def phase_annual_budget(annual: DataFrame, year: int, ratios=P.PHASING_RATIOS) -
     return conform(df, PHASED_COLUMNS)
 
 
-def allocate_by_history(regional: DataFrame, targets: DataFrame) -> DataFrame:
-    """Spread regional budget rows over the customers of their (entity, region) by weight.
+#: What identifies a budget row.
+ROW_KEY = ["workbook_name", "sheet_name", "row_idx", "budget_month"]
+
+
+def allocate_by_weight(rows: DataFrame, targets: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
+    """Spread each row's amounts over the customers of its (entity, region) by weight.
 
-    `regional`: budget rows keyed by workbook, sheet, row and month, with entity,
-    region and amount. `targets`: entity, region,
-    card_code and a non-negative weight. Shares are amount x weight / total weight
-    (equal shares when the total is 0), rounded half up to 6 decimals, and the rounding
-    remainder goes to the largest share (ties: lowest code), so each row's allocations
-    sum exactly to its amount. A row without targets is kept whole with a null code.
+    `rows` are keyed by ROW_KEY. `targets` has entity, region, card_code and a
+    non-negative weight. A share is amount x weight / total weight (equal shares when the
+    total is 0), rounded half up to 6 decimals; the rounding remainder goes to the largest
+    share of the first amount (ties: lowest code), so each row's shares add up exactly. A
+    row without targets is kept whole with a null card_code.
 
-    Decimal precision: amount (19,6) x weight (18,8) is exact in 38 digits and the
-    division is rounded once to scale 6, so weights must stay below 1e10 per customer.
+    The amount is multiplied by the weight before it is divided, so small shares of large
+    regions keep their digits. Weights count to 6 decimals and stay below 1e13. The
+    remainder and the code that takes it come from one aggregate that combines map-side
+    and join back on (row, code), a unique key, so no row's targets meet in one task.
     """
-    row_key = ["workbook_name", "sheet_name", "row_idx", "budget_month"]
-    tot = targets.groupBy("entity", "region").agg(F.sum("weight").alias("_total"), F.count(F.lit(1)).alias("_n"))
-    t = targets.join(tot, ["entity", "region"])
-    j = regional.join(t, ["entity", "region"], "left")
-    amount = F.col("amount").cast("decimal(19,6)")
-    share = F.when(F.col("_total") > 0,
-                   (amount * F.col("weight").cast("decimal(18,8)")) / F.col("_total").cast("decimal(28,8)")
-                   ).otherwise(amount / F.col("_n").cast("decimal(10,0)"))
-    j = j.withColumn("_share", F.round(share, 6).cast("decimal(38,6)"))
-    # Per budget row: the sum of its shares and the code that takes the remainder (largest
-    # share, then lowest code), from one aggregate that combines map-side; the remainder
-    # joins back on (row, code), a unique key, so no row's targets meet in one task.
-    spread = j.filter(F.col("card_code").isNotNull())
-    rem = spread.groupBy(*row_key).agg(
-        F.sum("_share").alias("_sum"), F.first("amount").alias("_amount"),
-        F.min_by("card_code", F.struct((-F.col("_share")).alias("s"), F.col("card_code").alias("c"))).alias("card_code"))
-    rem = rem.select(*row_key, "card_code",
-                     (F.col("_amount").cast("decimal(19,6)") - F.col("_sum")).alias("_remainder"))
-    j = j.join(rem, row_key + ["card_code"], "left")
-    j = j.withColumn("allocated_amount", F.when(F.col("card_code").isNull(), amount)
-                     .otherwise(F.col("_share") + F.coalesce(F.col("_remainder"), F.lit(0))))
-    return conform(j.withColumn("customer_code", F.col("card_code")), ALLOCATED_COLUMNS)
+    keys = ["entity", "region"]
+    w = targets.select(*keys, "card_code", F.col("weight").cast("decimal(19,6)").alias("_weight"))
+    totals = w.groupBy(*keys).agg(F.sum("_weight").cast("decimal(28,6)").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    whole = {a: F.col(a).cast("decimal(19,6)") for a in amounts}
+    share = {a: F.round(F.when(F.col("_total") > 0, whole[a] * F.col("_weight") / F.col("_total"))
+                        .otherwise(whole[a] / F.col("_n").cast("decimal(10,0)")), 6).cast("decimal(38,6)") for a in amounts}
+    parts = rows.join(w.join(totals, keys), keys, "left").withColumns({f"_s_{a}": share[a] for a in amounts})
+    first = F.struct((-F.col(f"_s_{amounts[0]}")).alias("s"), F.col("card_code").alias("c"))
+    rest = parts.filter(F.col("card_code").isNotNull()).groupBy(*ROW_KEY).agg(
+        F.min_by("card_code", first).alias("card_code"),
+        *[(F.first(whole[a]) - F.sum(f"_s_{a}")).alias(f"_r_{a}") for a in amounts])
+    parts = parts.join(rest, ROW_KEY + ["card_code"], "left").withColumns({
+        a: F.when(F.col("card_code").isNull(), whole[a]).otherwise(F.col(f"_s_{a}") + F.coalesce(F.col(f"_r_{a}"), F.lit(0)))
+        .cast("decimal(38,6)") for a in amounts})
+    return parts.drop("_weight", "_total", "_n", *[f"_{k}_{a}" for k in "sr" for a in amounts])
+
+
+def allocate_by_history(regional: DataFrame, targets: DataFrame) -> DataFrame:
+    """Regional budget rows, with an `amount` each, spread over their region's customers by past revenue."""
+    spread = allocate_by_weight(regional, targets, ("amount",))
+    return conform(spread.withColumns({"customer_code": F.col("card_code"), "allocated_amount": F.col("amount")}), ALLOCATED_COLUMNS)
 
 
 def resolve_customer(budget: DataFrame, customers: DataFrame, weak_prefix: str = P.PLACEHOLDER_PREFIX,
@@ -210,8 +214,11 @@ def resolve_customer(budget: DataFrame, customers: DataFrame, weak_prefix: str =
     return conform(df, RESOLVED_COLUMNS)
 
 
-def map_unambiguous_names(budget: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Give a regional row (no code) the customer name of its region when the region has one customer."""
+def map_unambiguous_names(budget: DataFrame, mapping: DataFrame, keep_columns: bool = False) -> DataFrame:
+    """Give a regional row (no code) the customer name of its region when the region has one customer.
+
+    With `keep_columns`, all budget columns are kept next to mapped_code.
+    """
     single = (mapping.groupBy("market_group", "region")
               .agg(F.count_distinct("card_code").alias("_n"), F.min("card_code").alias("_code"),
                    F.min_by("customer_name", "card_code").alias("_mname"))
@@ -224,6 +231,8 @@ def map_unambiguous_names(budget: DataFrame, mapping: DataFrame) -> DataFrame:
         "customer_name": F.when(regional & F.col("_code").isNotNull(), F.col("_mname")).otherwise(F.col("customer_name")),
         "mapped_code": F.when(regional, F.col("_code")).otherwise(F.col("code_norm")),
     })
+    if keep_columns:
+        return df.drop("_mg", "_rg", "_code", "_mname")
     return conform(df, MAPPED_NAME_COLUMNS)
 
 

@@ -176,17 +176,25 @@ def header_cells(cells: DataFrame, headers: DataFrame | None = None) -> DataFram
 
 
 def column_headings(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Per sheet column of the header row: a normalised, unique heading."""
+    """Per sheet column of the header row: a normalised, unique heading.
+
+    A heading that the sheet already has takes the least free suffix from '_2' on.
+    """
     hc = header_cells(cells, headers)
     slug = F.regexp_replace(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", "_"), "^_+|_+$", "")
     base = (F.when(F.coalesce(slug, F.lit("")) != "", slug)
             .when(F.col("date").isNotNull(), F.date_format("date", "yyyy-MM-dd"))
             .otherwise(F.format_string("col_%02d", F.col("col_idx"))))
-    w = Window.partitionBy(*SHEET, "base").orderBy("col_idx")
-    return (hc.withColumn("base", base).withColumn("k", F.row_number().over(w))
-            .select(*SHEET, "col_idx",
-                    F.when(F.col("k") == 1, F.col("base"))
-                    .otherwise(F.concat(F.col("base"), F.lit("_"), F.col("k").cast("string"))).alias("heading")))
+    names = hc.withColumn("base", base).groupBy(*SHEET).agg(F.array_sort(F.collect_list(F.struct("col_idx", "base"))).alias("cols"))
+
+    def with_next(taken: Column, col: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda k: F.concat(col["base"], F.lit("_"), k.cast("string")))
+        free = F.when(~F.array_contains(taken, col["base"]), col["base"]).otherwise(F.array_except(suffixed, taken)[0])
+        return F.array_append(taken, free)
+
+    headings = F.aggregate("cols", F.array().cast("array<string>"), with_next)
+    return (names.select(*SHEET, F.explode(F.arrays_zip(F.col("cols.col_idx").alias("col_idx"), headings.alias("heading"))).alias("c"))
+            .select(*SHEET, "c.*"))
 
 
 def sheet_records(cells: DataFrame) -> DataFrame:

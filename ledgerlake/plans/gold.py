@@ -89,7 +89,7 @@ class Gold(Lake):
         reps = cut_lineage(self.dim_salesperson)
         customers = cut_lineage(C.build_dim_customer(self.customers, self.mapping, self.overrides, self.budget,
                                                      reps.select("entity", "slp_code", "sub_region")))
-        return FB.build_fact_budget(self.budget, customers, reps, self.customers, self.salespeople,
+        return FB.build_fact_budget(self.budget, customers, reps, self.customers, self.salespeople, self.mapping,
                                     self.basis_revenue())
 
 
@@ -174,9 +174,8 @@ STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_salesperson", "fa
 def publish_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build all six star-schema tables in order, publish them below `root` and report their row counts.
 
-    Dimensions are written first and read back, and the facts are built against the
-    written dimensions, so each table is computed once and the facts' lineage starts
-    at stored files. `root` defaults to a fresh folder below the session's checkpoint
+    Dimensions and the sales fact are written first and read back; the budget fact is
+    built against the written tables, so the sales history is merged once. `root` defaults to a fresh folder below the session's checkpoint
     folder.
     """
     from ..operators import star as G
@@ -188,10 +187,12 @@ def publish_star_schema(spark: SparkSession, data_dir: str, root: str | None = N
         "dim_product": g.dim_product,
         "dim_salesperson": g.dim_salesperson,
     }, root)
-    facts = publish_gold(spark, {
-        "fact_sales": g.fact_sales,
+    facts = publish_gold(spark, {"fact_sales": g.fact_sales}, root)
+    revenue = (facts["fact_sales"].filter(F.year("doc_date") == P.BASIS_YEAR)
+               .groupBy("entity", "card_code").agg(F.sum("revenue_eur").alias("revenue")))
+    facts |= publish_gold(spark, {
         "fact_budget": FB.build_fact_budget(g.budget, dims["dim_customer"], dims["dim_salesperson"],
-                                            g.customers, g.salespeople, g.basis_revenue()),
+                                            g.customers, g.salespeople, g.mapping, revenue),
     }, root)
     dates = facts["fact_sales"].select(F.col("doc_date").alias("d")).unionByName(
         facts["fact_budget"].select(F.col("budget_month").alias("d")))

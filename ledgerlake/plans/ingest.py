@@ -130,7 +130,8 @@ def ingest_dimension_extracts(spark: SparkSession, data_dir: str, root: str | No
         F.col("file_path").startswith("dim_tables/"))
     verdicts, _ = I.validate_files(files)
     routed = O.route_files(files).select("file_path", "target")
-    verdicts = verdicts.join(routed, "file_path", "left").persist()
+    verdicts.join(routed, "file_path", "left").write.option("compression", ZSTD).mode("overwrite").parquet(f"{root}/verdicts")
+    verdicts = spark.read.parquet(f"{root}/verdicts")
     I.quarantine_rows(verdicts.drop("target")).write.mode("overwrite").parquet(f"{root}/dead_letter")
     _, lines = I.file_lines(verdicts.filter(F.col("status") == "accepted").select("file_path", "received_ts", "content"))
     lines = lines.join(routed, "file_path")
@@ -149,7 +150,6 @@ def ingest_dimension_extracts(spark: SparkSession, data_dir: str, root: str | No
         summaries.append(counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(a) for c, a in
                                        [("f", "files"), ("r", "rejected_files"), ("n", "rows")]])
                          .select(F.lit(target).alias("target"), "files", "rejected_files", "rows", F.lit(path).alias("path")))
-    verdicts.unpersist()
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

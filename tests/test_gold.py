@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import budget as B
 from ledgerlake.operators import customers as C
 from ledgerlake.operators import fact_budget as FB
 from ledgerlake.operators import salespeople as R
@@ -62,24 +63,40 @@ def test_split_equally_adds_up(spark):
     assert counts == {"r1": 3, "r2": 7, "r3": 1}
 
 
-def test_allocate_rows_is_exact_and_proportional(spark):
+ROW_DDL = "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, region string, "
+WEIGHT_DDL = "entity string, region string, card_code string, weight decimal(28,8)"
+
+
+def test_allocation_is_exact_and_proportional(spark):
+    # Made-up rows; the last region has a weight far above any customer's revenue.
     d = dt.date(2026, 1, 1)
     rows = spark.createDataFrame(
-        [("w", "s", 1, d, "NORDA", "North", Decimal("1000.000000"), Decimal("1000.000000")),
-         ("w", "s", 2, d, "NORDA", "Nowhere", Decimal("7.000000"), Decimal("7.000000")),
-         ("w", "s", 3, d, "NORDA", "South", Decimal("9.000000"), Decimal("9.000000"))],
-        "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, region string, "
-        "budget_amount decimal(19,6), amount_eur decimal(38,6)")
-    weights = spark.createDataFrame(
-        [("NORDA", "North", "a", 1.0), ("NORDA", "North", "b", 2.0), ("NORDA", "North", "c", 0.0),
-         ("NORDA", "South", "x", 0.0), ("NORDA", "South", "y", 0.0)],
-        "entity string, region string, card_code string, weight double")
-    out = FB.allocate_rows(rows, weights)
-    got = {(r.row_idx, r.card_code): r.budget_amount for r in out.collect()}
-    assert got[(1, "a")] + got[(1, "b")] + got[(1, "c")] == Decimal("1000")
-    assert abs(got[(1, "b")] - 2 * got[(1, "a")]) < Decimal("0.00001") and got[(1, "c")] == 0
-    assert got[(2, None)] == Decimal("7")
-    assert got[(3, "x")] == got[(3, "y")] == Decimal("4.5")
+        [("w", "s", 1, d, "NORDA", "North", Decimal("1000.000000"), Decimal("500.000000")),
+         ("w", "s", 2, d, "NORDA", "Nowhere", Decimal("7.000000"), None),
+         ("w", "s", 3, d, "NORDA", "South", Decimal("9.000000"), Decimal("9.000000")),
+         ("w", "s", 4, d, "NORDA", "West", Decimal("3000000.000000"), Decimal("3000000.000000"))],
+        ROW_DDL + "budget_amount decimal(19,6), amount_eur decimal(38,6)")
+    weights = [("NORDA", "North", "a", 1), ("NORDA", "North", "b", 2), ("NORDA", "North", "c", 0),
+               ("NORDA", "South", "x", 0), ("NORDA", "South", "y", 0), ("NORDA", "West", "p", 10**12), ("NORDA", "West", "q", 2 * 10**12)]
+    targets = spark.createDataFrame([(*w[:3], Decimal(w[3])) for w in weights], WEIGHT_DDL)
+    got = {(r.row_idx, r.card_code): (r.budget_amount, r.amount_eur) for r in
+           B.allocate_by_weight(rows, targets, ("budget_amount", "amount_eur")).collect()}
+    assert got == {k: tuple(None if v is None else Decimal(v) for v in pair) for k, pair in {
+        (1, "a"): ("333.333333", "166.666667"), (1, "b"): ("666.666667", "333.333333"), (1, "c"): ("0", "0"),
+        (2, None): ("7", None), (3, "x"): ("4.5", "4.5"), (3, "y"): ("4.5", "4.5"),
+        (4, "p"): ("1000000", "1000000"), (4, "q"): ("2000000", "2000000")}.items()}
+
+
+def test_small_shares_of_a_large_region_keep_their_digits(spark):
+    rows = spark.createDataFrame([("w", "s", 1, dt.date(2026, 1, 1), "NORDA", "North", Decimal("1000000.000000"))],
+                                 ROW_DDL + "amount decimal(19,6)")
+    n = 100_000
+    targets = spark.range(n).selectExpr("'NORDA' entity", "'North' region", "lpad(id, 9, '0') card_code", "id + 1 AS weight")
+    shares = B.allocate_by_weight(rows, targets, ("amount",))
+    total, last, least = shares.agg(F.sum("amount"), F.max_by("amount", "card_code"), F.min("amount")).first()
+    assert total == 1_000_000
+    assert least == round(Decimal(10**6) * 2 / (n * (n + 1)), 6)
+    assert abs(last - Decimal(10**6) * 2 / (n + 1)) < Decimal("0.1")
 
 
 def test_budget_only_members_are_added_once(spark):
@@ -114,3 +131,31 @@ def test_fact_budget_keeps_every_unit(spark, sf001):
             == raw.agg(F.sum("budget_amount")).first()[0])
     dim = gold.build_dim_customer(spark, sf001)
     assert dim.count() == dim.select("entity", "card_code").distinct().count()
+
+
+def test_budget_rows_find_their_customers_in_order(spark):
+    # Made-up budget: an own code, a region with one mapped customer, a pooled label, a regional row.
+    d = dt.date(2026, 1, 1)
+    budget = spark.createDataFrame(
+        [("w", "s", 1, d, "NORDA", "100000001", "Own", "North", None, Decimal(10)),
+         ("w", "s", 2, d, "NORDA", None, "Islands", "Islands", None, Decimal(20)),
+         ("w", "s", 3, d, "NORDA", None, "North other accounts", "North", "Spa", Decimal(30)),
+         ("w", "s", 4, d, "NORDA", None, "North", "North", None, Decimal(40))],
+        "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, code_norm string, "
+        "customer_name string, region string, channel string, budget_amount decimal(19,6)").selectExpr(
+        "*", "budget_amount amount_eur", "'EUR' currency", "code_norm customer_code", "'Export' market_group",
+        "CAST(NULL AS STRING) sub_region", "CAST(NULL AS STRING) sales_person")
+    dim = spark.createDataFrame(
+        [("NORDA", "100000001", "Own", "North", "Retail"), ("NORDA", "500000002", "Spa A", "North", "Spa"),
+         ("NORDA", "500000003", "Spa B", "North", "Spa"), ("NORDA", "100000004", "Isle", "Islands", "Retail")],
+        "entity string, card_code string, card_name string, region string, channel string").selectExpr(
+        "*", "'master' member_type", "'Export' market_group", "CAST(NULL AS STRING) sub_region")
+    reps = spark.createDataFrame([], "entity string, slp_code int, slp_name string, market_group string, region string, "
+                                     "sub_region string, channel string")
+    mapping = dim.selectExpr("card_code", "card_name customer_name", "market_group", "region")
+    revenue = spark.createDataFrame([("NORDA", "100000001", Decimal(3)), ("NORDA", "500000002", Decimal(1))],
+                                    "entity string, card_code string, revenue decimal(28,8)")
+    fact = FB.build_fact_budget(budget, dim, reps, dim, reps, mapping, revenue)
+    got = {(r.customer_code, r.channel, r.allocated): int(r.budget_amount) for r in fact.filter("budget_amount <> 0").collect()}
+    assert got == {("100000001", "Retail", False): 10, ("100000004", "Retail", False): 20, ("500000002", "Spa", True): 15,
+                   ("500000003", "Spa", True): 15, ("100000001", None, True): 30, ("500000002", None, True): 10}
