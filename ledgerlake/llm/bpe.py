@@ -48,7 +48,7 @@ class Transducer:
     tree), oldest first; steps are remembered by state and byte.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000) -> None:
         self.ranks, self.limit = ranks, limit
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.tree: dict[int, int] = {}
@@ -211,7 +211,7 @@ def word_encoder(ranks: bytes) -> WordLookup:
 
     def one(piece: str) -> bytes:
         if piece not in pieces:
-            if len(pieces) > 250_000:
+            if len(pieces) > 100_000:
                 pieces.clear()
             pieces[piece] = np.array(transducer(piece.encode()), np.int32).tobytes()
         return pieces[piece]
