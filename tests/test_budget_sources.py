@@ -76,3 +76,12 @@ def test_inventory_lists_absent_sources(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/budget_detail.parquet")
     fam_rows = inv.filter(F.col("source_kind") == "workbook_family").agg(F.sum("rows")).first()[0]
     assert fam_rows == raw.count()
+
+
+def test_repeated_headings_take_free_suffixes(spark):
+    # Made-up sheet whose third heading already looks like a suffixed one.
+    heads = ["Customer Code", "Total", "Total", "Total 2", "Total"]
+    rows = [(0, c, t, None, None) for c, t in enumerate(heads)] + [(1, c, None, float(c), None) for c in range(5)]
+    got = {r.col_idx: r.heading for r in W.column_headings(_cells(spark, rows)).collect()}
+    assert got == {0: "customer_code", 1: "total", 2: "total_2", 3: "total_2_2", 4: "total_3"}
+    assert len(W.sheet_records(_cells(spark, rows)).first().record) == 5

@@ -159,3 +159,51 @@ def test_budget_rows_find_their_customers_in_order(spark):
     got = {(r.customer_code, r.channel, r.allocated): int(r.budget_amount) for r in fact.filter("budget_amount <> 0").collect()}
     assert got == {("100000001", "Retail", False): 10, ("100000004", "Retail", False): 20, ("500000002", "Spa", True): 15,
                    ("500000003", "Spa", True): 15, ("100000001", None, True): 30, ("500000002", None, True): 10}
+
+
+def test_mapping_overrides_and_company_groups(spark):
+    # Made-up customers: rules only, mapped, overridden.
+    rows = [("a", "Central Europe", "North", "Retail"), ("b", "Central Europe", "North", "Retail"),
+            ("c", "Export", "Nordics", "Online"), ("d", "Export", "Asia Pacific", "Retail")]
+    classified = spark.createDataFrame(rows, "card_code string, market_group string, region string, channel string")
+    mapping = spark.createDataFrame([("b ", "Alpine", " ", "Spa", "Own Group"), ("c", "Alpine", "Alps East", None, None)],
+                                    "card_code string, market_group string, region string, channel string, company_group string")
+    overrides = spark.createDataFrame([("c", "Export", None)], "card_code string, override_market_group string, override_region string")
+    out = C.assign_company_group(C.overlay_customer_mapping(classified, mapping, overrides))
+    got = {r.card_code: (r.market_group, r.region, r.channel, r.source, r.company_group, r.company_group_rule) for r in out.collect()}
+    assert got == {
+        "a": ("Central Europe", "North", "Retail", "rules", "Group Core", "default"),
+        "b": ("Alpine", "North", "Spa", "mapping", "Own Group", "explicit"),
+        "c": ("Export", "Alps East", "Online", "override", "Group Online", "online"),
+        "d": ("Export", "Asia Pacific", "Retail", "rules", "Group Distribution", "distributor_region"),
+    }
+
+
+def test_hierarchy_corrections_in_order(spark):
+    # Made-up customers, one per correction; a later stage sees what an earlier one set.
+    rows = [("100000002", "A", "Central Europe", "North", "Retail"), ("700000001", "B", "Central Europe", "North", "Retail"),
+            ("100000011", "My Webshop", "Central Europe", "North", "Retail"), ("100000012", "D", "Export", "Benelux", "Webshop"),
+            ("100000013", "E", "Export", "International", "Retail"), ("100000014", "F", "Export", "Asia Pacific", "Spa & Salon")]
+    df = spark.createDataFrame(rows, "card_code string, card_name string, market_group string, region string, channel string")
+    out = C.apply_hierarchy_rules(df.withColumn("company_group", F.lit("Group Core")))
+    assert {r.card_code: (r.region, r.sub_region, r.channel, r.company_group) for r in out.collect()} == {
+        "100000002": ("North", None, "Key Account", "Group Core"),
+        "700000001": ("North", None, "Intercompany", "Group Intercompany"),
+        "100000011": ("North", None, "Online", "Group Online"),
+        "100000012": ("Europe", "Benelux", "Online", "Group Core"),
+        "100000013": ("Rest of World", None, "Distributor", "Group Core"),
+        "100000014": ("Other", None, "Spa", "Group Core"),
+    }
+
+
+def test_salesperson_dimension(spark):
+    # Made-up salespeople: by territory, by organisation, without a code.
+    reps = spark.createDataFrame([("NORDA", 5, " Ann  Lee "), ("BRITA", 6, "Bo"), ("NORDA", None, "Cy")], "entity string, slp_code int, slp_name string")
+    territories = spark.createDataFrame([("NORDA", 5, 6, "explicit"), ("BRITA", 6, 1, "customers")],
+                                        "entity string, slp_code int, territory_id int, source string")
+    dim = R.build_dim_salesperson(R.enrich_salespeople(reps.withColumn("is_active", F.lit("Y"))), territories)
+    assert {r.slp_code: (r.display_name, r.market_group, r.region, r.sub_region) for r in dim.collect()} == {
+        5: ("Ann Lee", "Export", "Europe", "Nordics"),
+        6: ("Bo", "British Isles", "England", None),
+        -1: ("Cy", "Central Europe", "Central Europe", None),
+    }
