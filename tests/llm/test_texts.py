@@ -81,6 +81,15 @@ def test_contexts_find_unseen_identifiers(spark):
     assert not got[15]["known"] and not got[24]["found"] and not got[18]["known"]
 
 
+def test_contexts_find_identifiers_of_another_form(spark):
+    # Made-up phone numbers; the known ones have a country code, the others don't.
+    texts = [f"please call +44 20 7946 {n} after lunch" for n in range(1000, 1012)]
+    unseen = ["555-123-4567", "(555) 123-4568", "K7781234"]
+    texts += [f"You can call {x} after work" for x in unseen] + [f"in {year} we sold {year * 7} of them" for year in range(1990, 2020)] + ["please call 2031 after lunch"]
+    got = {r["doc_id"] // 3: r["found"] for r in personal.find_personal_data(table(spark, texts)).collect()}
+    assert {k: [(s["kind"], texts[k][s["start"] : s["end"]]) for s in found] for k, found in got.items() if found} == {12 + k: [("phone", x)] for k, x in enumerate(unseen)}
+
+
 def test_term_automaton_allows_one_error():
     automaton = toxicity.TermAutomaton(["stupid", "scum"], ["moro"])
     kinds = {w: automaton(w) for w in ["stupid", "stupd", "stuupid", "stopid", "stpd", "scum", "scam", "moronic", "moral", ""]}
