@@ -21,6 +21,8 @@ from ledgerlake.sources.tables import read_table
 SAMPLE_ROWS = 10_000
 #: Lexicon entries, at most.
 MOST_TERMS = 500
+#: Counts of word beginnings that a task gathers before it hands them on.
+MOST_COUNTS = 500_000
 #: Words on each side of a term that are searched for quotation marks.
 CONTEXT = 12
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -129,13 +131,22 @@ def word_kinds(automaton: TermAutomaton, words: list[str]) -> Iterator[int]:
 
 
 def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other documents words begin with each string of 3 to 12 letters ('$' ends a word)."""
+    """In how many toxic and other documents words begin with each string of 3 to 12 letters ('$' ends a word).
+
+    A string can come more than once; its counts are then to be added.
+    """
     counts = {0: Counter(), 1: Counter()}
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             found = {w + "$" for w in LETTERS.findall((text or "").lower())}
             counts[toxic].update({w[:k] for w in found for k in range(3, 1 + min(len(w), 13))})
-    counts[0] = Counter({w: n for w, n in counts[0].items() if w in counts[1] or n > 1})
+            if len(counts[0]) + len(counts[1]) > MOST_COUNTS:
+                yield from counted_rows(counts)
+                counts = {0: Counter(), 1: Counter()}
+    yield from counted_rows(counts)
+
+
+def counted_rows(counts: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
     words = list(counts[0] | counts[1])
     for at in range(0, len(words), 50_000):
         part = words[at : at + 50_000]
@@ -143,7 +154,7 @@ def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, other: int, lift: float = 4.5) -> tuple[list[str], list[str]]:
-    """Terms and stems from the counts of word beginnings.
+    """Terms and stems from the counts of word beginnings, those with the most evidence first.
 
     The shortest beginnings that are `lift` times as frequent in toxic documents are
     taken, each followed to longer ones while a single one of them covers nearly all its
@@ -163,10 +174,15 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, other: int, lif
         while (after := max(longer.get(word, []), key=lambda w: counts[w][0], default=None)) and counts[after][0] >= 0.85 * counts[word][0]:
             word = after
         if word[-1] == "$":
-            terms.add(word[:-1])
+            terms.add(word)
         elif len(word) >= 4:
             stems.add(word)
-    return sorted(terms), sorted(stems)
+
+    def rank(word: str) -> tuple[float, str]:
+        a, b = counts[word]
+        return -(a + 0.5) / (b + 0.5) * a**0.5, word
+
+    return [w[:-1] for w in sorted(terms, key=rank)], sorted(stems, key=rank)
 
 
 def logistic_weights(x: np.ndarray, y: np.ndarray, strength: float = 0.5) -> np.ndarray:

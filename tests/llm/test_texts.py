@@ -120,6 +120,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).count() == 302
 
 
+def test_lexicon_does_not_depend_on_partitions(spark):
+    # Made-up texts: "river" is as common in toxic documents as in others, "stupid" isn't.
+    texts = [f"sun moon {'river' if k % 5 == 0 else 'leaf'} {'stupid' if k % 4 == 0 else 'tree'}" for k in range(200)]
+    labels = spark.createDataFrame([(3 * k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    for partitions in (1, 100):
+        model = toxicity.fit_toxicity(table(spark, texts).repartitionByRange(partitions, "doc_id"), labels)
+        assert (model.terms, model.stems) == (["stupid"], [])
+
+
+def test_terms_with_most_evidence_come_first():
+    counts = {"aaa$": (10, 1), "bbb$": (90, 0), "ccc$": (30, 1)}
+    assert toxicity.choose_terms(counts, 100, 100) == (["bbb", "ccc", "aaa"], [])
+
+
 def test_main_text_leaves_boilerplate():
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
       <div class="ad">Buy this now, it is a good thing to have in the house.</div><article><h1>A &amp; B</h1><p>First <b>part<br>goes&nbsp;on
