@@ -2,20 +2,21 @@
 
 Toxic documents, copies, near-copies and documents that hold benchmark passages go;
 what is left is encoded. `run(spark, data_dir)` starts from the documents table. Each
-stage takes the documents that the one before it kept and decides by `doc_id`: rows that
-share one are treated alike, and rows without one are left out by the stages that
-compare documents.
+stage takes the documents that the one before it kept. Of equal texts one row stays; the
+stages after that decide by `doc_id`: rows that share one are treated alike, and a row
+without one is told from others by its text.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.bpe import decode, encode
 from ledgerlake.llm.decontaminate import benchmark_leaks
-from ledgerlake.llm.exact import exact_duplicates
+from ledgerlake.llm.exact import without_copies
 from ledgerlake.llm.near import near_duplicates
 from ledgerlake.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from ledgerlake.session import fresh_dir
@@ -25,6 +26,11 @@ from ledgerlake.sources.tables import read_table
 TOXIC = 0.5
 
 
+def number() -> Column:
+    """The `doc_id` of a row or, without one, a large number made from its text, so that rows with a `doc_id` come first."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model learned from the labels table doesn't find toxic."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out()))
@@ -33,18 +39,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; documents without words are kept."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = near_duplicates(docs.withColumn("doc_id", number())).filter("kept").select(F.col("doc_id").alias("_number"))
+    return docs.join(kept, number() == F.col("_number"), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark table."""
-    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaks = benchmark_leaks(docs.withColumn("doc_id", number()), read_table(spark, data_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("_number")).distinct(), number() == F.col("_number"), "left_anti")
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5
     """One row per document with the document that stays for its text.
 
     Two texts are equal when they are identical without white space. Of equal texts the
-    longest original stays, then the smallest `doc_id`. Rows are grouped by `digest` of
-    the text; each member of a group is then compared byte by byte with the group's
-    first choice, and members that differ (hash collisions) form groups of their own.
+    longest original stays, then the smallest `doc_id`; one without `doc_id` stays only
+    where no other has one. Exactly one row of a group is `kept`, also when a `doc_id`
+    is repeated. Rows are grouped by `digest` of the text; each member of a group is then
+    compared byte by byte with the group's first choice, and members that differ (hash
+    collisions) form groups of their own.
 
     A null text counts as empty, so all null, empty and blank texts form one group.
     Other columns of `docs` are ignored. An empty table gives an empty result.
@@ -33,21 +35,44 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5
     bare = F.translate(text, IGNORED, "")
     rows = cut_lineage(docs.select(
         "doc_id", F.unhex(digest(bare)).alias("digest"), F.sha2(bare, 256).alias("text_sha256"), F.length(text).alias("n_chars"),
+        F.monotonically_increasing_id().alias("row"),
     ))
-    first = F.min(F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").alias("id")))["id"]
-    shared = rows.groupBy("digest").agg(first.alias("first_id"), F.count("*").alias("size")).filter("size > 1").select("digest", "first_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), (-F.col("n_chars")).alias("order"), F.col("doc_id").alias("id"), "row"))
+    shared = rows.groupBy("digest").agg(first["id"].alias("first_id"), F.count("*").alias("size")).filter("size > 1").select("digest", "first_id")
 
-    members = docs.select("doc_id", bare.alias("bare")).join(rows.join(shared, "digest").select("doc_id", "digest", "first_id"), "doc_id")
-    firsts = members.filter("doc_id = first_id").select("digest", F.col("bare").alias("first_bare"))
-    strays = members.filter("doc_id <> first_id").join(firsts, "digest").filter("bare <> first_bare").select("doc_id", F.lit(True).alias("stray"))
+    partners = rows.join(shared, "digest").select(F.col("doc_id").alias("id"), "digest", "first_id").distinct()
+    members = docs.select("doc_id", F.unhex(digest(bare)).alias("own"), bare.alias("bare"))
+    members = members.join(partners, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("digest")))
+    firsts = members.filter("doc_id <=> first_id").groupBy("digest").agg(F.min("bare").alias("first_bare"))
+    strays = members.select("digest", "bare").join(firsts, "digest").filter("bare <> first_bare")
+    strays = strays.select("digest", F.sha2("bare", 256).alias("text_sha256"), F.lit(True).alias("stray")).distinct()
 
-    classed = rows.join(strays, "doc_id", "left").withColumn("class", F.when(F.col("stray"), F.col("text_sha256")).otherwise(F.lit("")))
-    groups = classed.groupBy("digest", "class").agg(first.alias("keep_id"), F.count("*").alias("group_size"))
+    # Texts that share a digest by chance are few, so they go to where the rows are.
+    classed = rows.join(F.broadcast(strays), ["digest", "text_sha256"], "left").withColumn("class", F.when(F.col("stray"), F.col("text_sha256")).otherwise(F.lit("")))
+    groups = classed.groupBy("digest", "class").agg(first.alias("first"), F.count("*").alias("group_size"))
     return classed.join(groups, ["digest", "class"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256",
+        "doc_id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256",
     )
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One whole row of `docs` for each text, chosen as `exact_duplicates` does.
+
+    Where the chosen `doc_id` is repeated with equal texts, the row with the longest original stays.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.translate(text, IGNORED, ""), 256) == F.col("_sha256"))
+    named = exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+    chosen = cut_lineage(named.agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).filter("_kept"))
+    single, repeated = chosen.filter("_rows = 1"), chosen.filter("_rows > 1")
+    kept = docs.join(single, same, "left_semi")
+    if repeated.isEmpty():
+        return kept
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row")).join(repeated, same)
+    best = rows.groupBy("_id", "_sha256").agg(F.max_by("_row", F.struct(F.length(text), text)).alias("_row"))
+    return kept.union(best.select("_row.*"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays for its text, over the whole documents table."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))

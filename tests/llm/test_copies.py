@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import decontaminate, exact, graph, near, suffixes
 
 WORDS = [a + b for a in "ba do ki lu me no".split() for b in "ra sti on el um za".split()]
@@ -48,6 +49,23 @@ def test_exact_copies_follow_the_text_without_white_space(spark, texts):
         assert got == expected
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(None, "a b"), (7, "ab"), (9, "ab"), (None, "c"), (None, "c"), (5, "d"), (5, "d "), (5, "e"), (None, None), (3, "f")]
+    docs = table(spark, rows)
+    for digest in (F.md5, lambda text: F.lit("00")):  # the second one always collides
+        kept = [(r["doc_id"], r["keep_id"], r["group_size"]) for r in exact.exact_duplicates(docs, digest).filter("kept").collect()]
+        assert sorted(kept, key=str) == sorted([(7, 7, 3), (None, None, 2), (5, 5, 2), (5, 5, 1), (None, None, 1), (3, 3, 1)], key=str)
+    left = corpus_pipeline.drop_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted([(r["doc_id"], r["text"]) for r in left.collect()], key=str) == sorted([(7, "ab"), (None, "c"), (5, "d "), (5, "e"), (None, None), (3, "f")], key=str)
+
+
+def test_near_copies_without_a_number(spark):
+    text = " ".join(WORDS)
+    docs = table(spark, [(None, text), (4, text + " more"), (None, "quite another text"), (None, None)])
+    assert sorted([(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()], key=str) == sorted([(4, text + " more"), (None, "quite another text"), (None, None)], key=str)
+
+
 def shingle_sets(texts, width):
     for i, t in texts:
         words = "".join(c.lower() if c.isascii() else c for c in t or "").split()
