@@ -26,6 +26,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form frameset "
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Skipped elements that can be closed by their own tag.
+SELF_CLOSING = frozenset(("svg", "math"))
+#: Elements whose class, id and role say something about the page and not about their own text.
+WHOLE = frozenset(("html", "body", "main", "article"))
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that an open one of the same kind ends before.
 RESTARTING = frozenset("p li dt dd tr td th option".split())
@@ -44,10 +48,17 @@ ARTICLE_GAIN, NEIGHBOUR, SIBLING, CONTAINER = 4.0, 0.3, 0.5, 0.2
 
 @dataclass
 class Element:
+    """An open element: the costs that its kind and its names set, and in the end the highest of all around its text."""
+
     tag: str
-    number: int
-    cost: float
-    gain: float
+    above: Element | None = None
+    cost: float = 0.0
+    named: float = 0.0
+    gain: float = 0.0
+    #: The highest cost of names around the element, the nearest article or main element, and the text in it outside links.
+    around: float = 0.0
+    article: Element | None = None
+    size: int = 0
 
 
 @dataclass
@@ -61,8 +72,9 @@ class Block:
 
 def read_blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in order; unclosed and misplaced tags are tolerated."""
-    stack = [Element("", 0, 0.0, 0.0)]
-    blocks, block, made, at, links = [], Block(), 0, 0, 0
+    stack = [Element("")]
+    elements = stack.copy()
+    blocks, block, at, links = [], Block(), 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -88,25 +100,51 @@ def read_blocks(html: str) -> list[Block]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
             if depth:
                 del stack[depth:]
-        elif tag in SKIPPED:
+        elif tag in SKIPPED and not (tag in SELF_CLOSING and rest.endswith("/")):
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in EMPTY and not rest.endswith("/") and (tag in BLOCKS or tag in ELEMENT_COST or "=" in rest and tag != "a"):
             if tag in RESTARTING and stack[-1].tag == tag:
                 stack.pop()
-            above, made = stack[-1], made + 1
-            cost, gain = ELEMENT_COST.get(tag, 0.0), above.gain
+            above = stack[-1]
+            element = Element(tag, above, ELEMENT_COST.get(tag, 0.0), 0.0, above.gain, max(above.around, above.named), above.article)
             if tag in ("article", "main"):
-                gain = ARTICLE_GAIN
+                element.gain, element.article = ARTICLE_GAIN, element
             if rest:
                 for names in NAMES.findall(rest):
-                    cost = max([cost, *(NAME_COST.get(n, 0.0) for n in re.split(r"[^a-z0-9]+", "".join(names).lower()))])
-                if HIDDEN.search(rest):
-                    cost = max(cost, 12.0)
-            stack.append(Element(tag, made, max(cost, above.cost), gain))
+                    names = "".join(names).lower()
+                    if tag not in WHOLE:
+                        element.named = max([element.named, *(NAME_COST.get(n, 0.0) for n in re.split(r"[^a-z0-9]+", names))])
+                    if "hidden" in names.split():
+                        element.cost = 12.0
+                if HIDDEN.search(rest) and HIDDEN.search(NAMES.sub("", rest)):
+                    element.cost = 12.0
+            stack.append(element)
+            elements.append(element)
     add(html[at:])
     blocks.append(block)
-    return [b for b in blocks if b.element is not None]
+    blocks = [b for b in blocks if b.element is not None]
+    free_article(blocks)
+    for element in elements[1:]:
+        element.cost = max(element.cost, element.named, element.above.cost)
+    return blocks
+
+
+def free_article(blocks: list[Block]) -> None:
+    """Take the cost of names from the elements that contain the article, if names surround every one.
+
+    The article is the article element with the most text or, without any, such a main element.
+    """
+    found = {}
+    for block in blocks:
+        if article := block.element.article:
+            article.size += sum(map(len, block.parts)) - block.linked
+            found[id(article)] = article
+    articles = [e for e in found.values() if e.tag == "article"] or list(found.values())
+    if articles and all(e.around for e in articles):
+        element = max(articles, key=lambda e: e.size)
+        while element := element.above:
+            element.named = 0.0
 
 
 def min_cut(content: list[float], boilerplate: list[float], links: list[tuple[int, int, float]]) -> list[bool]:

@@ -142,6 +142,21 @@ def test_main_text_leaves_boilerplate():
     assert [html.main_text(x) for x in (None, "", "<nav>only a menu</nav>", "<", "<p")][:3] == ["", "", ""]
 
 
+def test_names_around_the_article_do_not_count():
+    text = "<h1>Title</h1><p>The first part of the story is here, and it is long enough.</p><p>So is the other part of it.</p>"
+    story = html.main_text(f"<body><article>{text}</article></body>")
+    assert story.startswith("Title") and story.endswith("of it.")
+    comments = '<div id="comments"><article class="comment"><p>I do not agree.</p></article></div>'
+    for page in (
+        f'<html class="no-banner"><body class="right-sidebar overflow-hidden"><article>{text}</article></body>',
+        f'<body><article class="post comments-open">{text}</article>{comments}</body>',
+        f'<body><div class="has-sidebar"><main id="content"><article>{text}</article></main><div class="sidebar">Buy this now, it is good.</div></div>{comments}</body>',
+        f'<body><article><svg width="5" height="5"/>{text}</article></body>',
+    ):
+        assert html.main_text(page) == story
+    assert html.main_text(f'<body><article style="display: none">{text}</article></body>') == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(100):
