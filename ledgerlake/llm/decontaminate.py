@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.tables import read_table
 
 #: Word positions that a seed reads; the others are ignored. Of any 13 words in a row with
-#: 3 replaced, at least one placement of one of these seeds reads none of the replaced ones.
-SEEDS = ((0, 1, 3, 4), (0, 1, 2, 5))
-SPAN = 6
+#: 3 replaced, at least one placement of the first two seeds reads none of the replaced ones.
+#: With the third this holds for shorter items of 6 words or more too. The others read an
+#: item of 1 to 5 words as a whole.
+SEEDS = ((0, 1, 3, 4), (0, 1, 2, 5), (0, 2, 3, 4), *(tuple(range(n)) for n in range(1, 6)))
 #: Words in a row that are compared, and how many of them must agree.
 WINDOW, AGREE = 13, 10
 #: Seed hashes of the benchmark that are sent to the executors at once (some hundred bytes each with the item's words).
@@ -22,17 +23,23 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def seed_hashes(words: Column, at: Column) -> Column:
-    """The hash of each seed placed at a word position."""
-    return F.array(*(F.xxhash64(F.lit(k), *(words[at + o] for o in seed)) for k, seed in enumerate(SEEDS)))
+def item_seeds(size: int) -> list[int]:
+    """The numbers of the seeds that an item of so many words is looked for with."""
+    return [0, 1] if size >= WINDOW else [0, 1, 2] if size >= 6 else [2 + size] if size else []
 
 
-def seeded(table: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """One row for each seed at each word position of a text, with the words themselves."""
+def seeded(table: DataFrame, text: str, keep: list[str], seeds: list[int], own: bool = False) -> DataFrame:
+    """One row for each seed at each word position where it fits, with the words themselves; with `own`, only the seeds for a text's size."""
     words = table.select(*keep, plain_words(F.col(text)).alias("words"))
-    last = F.size("words") - SPAN
-    placed = words.select(*keep, "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
-    return placed.select(*keep, "words", "at", F.explode(seed_hashes(F.col("words"), F.col("at"))).alias("seed"))
+    last = F.size("words") - min(SEEDS[k][-1] + 1 for k in seeds)
+    placed = words.select(*keep, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    hashes = []
+    for k in seeds:
+        fits = F.col("at") + SEEDS[k][-1] < F.size("words")
+        if own:
+            fits &= F.least(F.size("words"), F.lit(WINDOW)).isin([n for n in range(1, WINDOW + 1) if k in item_seeds(n)])
+        hashes.append(F.when(fits, F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + o) for o in SEEDS[k]))))
+    return placed.select(*keep, "words", "at", F.explode(F.array(*hashes)).alias("seed")).filter("seed is not null")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, most_hashes: int = MOST_HASHES) -> DataFrame:
@@ -41,18 +48,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, most_hashes: int = MO
     A document holds a passage of an item when 13 words in a row of the item agree with
     the document in at least 10 places (for a shorter item all its words, with the same
     share). Columns: `doc_id`, `item_id`, `agreeing` (most agreeing words in such a run)
-    and `first_word` (where in the document the item begins, from 0). Items of fewer
-    than 6 words, null and empty texts match nothing. A repeated item gives one pair.
+    and `first_word` (where in the document the item begins, from 0). An item of fewer
+    than 6 words must occur as a whole. Null and empty texts match nothing. A repeated
+    item gives one pair.
 
     Seeds that agree in document and item only say where to look; around each, the words
     themselves are compared. The item side of the join is counted first and sent to the
     executors in parts of at most `most_hashes` rows, so documents are never shuffled; a
     larger benchmark takes more passes.
     """
-    items = seeded(benchmark.select("item_id", "text").distinct(), "text", ["item_id"])
-    items = items.filter("seed is not null and at is not null").select("item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed")
+    benchmark = benchmark.select("item_id", "text").distinct()
+    sizes = benchmark.select(F.least(F.size(plain_words(F.col("text"))), F.lit(WINDOW)).alias("size")).distinct().collect()
+    seeds = sorted({k for r in sizes for k in item_seeds(max(0, r["size"] or 0))}) or [0]
+    items = seeded(benchmark, "text", ["item_id"], seeds, own=True)
+    items = items.select("item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed")
     parts = max(1, -(-items.count() // most_hashes))
-    placed = seeded(docs.select("doc_id", "text"), "text", ["doc_id"])
+    placed = seeded(docs.select("doc_id", "text"), "text", ["doc_id"], seeds)
 
     # Each step stands in a projection of its own: the join then runs inside generated code, where
     # a document's words are only referred to, and the slice around a hit is all that is copied.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,19 @@ def test_leaks_are_found_with_replaced_words(spark):
         assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in got) == [(1, 9, 50), (2, 9, 0), (6, 9, -10)]
 
 
+def test_short_items_are_found_with_every_allowed_replacement(spark):
+    docs, items, expected = [], [], set()
+    for size in range(1, 14):
+        words = [f"w{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(words)))
+        for gone in combinations(range(size), 3 * size // 13 if size > 5 else 0):
+            expected.add((len(docs), size))
+            docs.append((len(docs), " ".join("other" if k in gone else w for k, w in enumerate(words))))
+    docs.append((len(docs), "w5x0 w5x1 other w5x3 w5x4"))
+    got = decontaminate.benchmark_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
