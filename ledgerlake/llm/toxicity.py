@@ -36,11 +36,13 @@ class TermAutomaton:
 
     It is the product of the lexicon's trie and a Levenshtein automaton for one error:
     a state is the set of (trie node, errors so far) that the letters read can have led
-    to. States are made when first reached and steps are remembered. Terms of fewer than
-    five letters and stems must be spelt as they are.
+    to. States are made when first reached and steps are remembered, up to `limit`; then
+    all are forgotten and made again as needed. Terms of fewer than five letters and stems
+    must be spelt as they are.
     """
 
-    def __init__(self, terms: list[str], stems: list[str]) -> None:
+    def __init__(self, terms: list[str], stems: list[str], limit: int = 500_000) -> None:
+        self.limit = limit
         self.children: list[dict[str, int]] = [{}]
         self.kind: dict[int, int] = {}
         self.depth = [0]
@@ -76,12 +78,19 @@ class TermAutomaton:
             self.sets.append(after)
         return self.numbers[after]
 
+    def forget(self, state: int) -> int:
+        """Drop all steps and all states but the first and the given one, whose new number is returned."""
+        self.sets = list(dict.fromkeys((self.sets[0], self.sets[state])))
+        self.numbers = {places: k for k, places in enumerate(self.sets)}
+        self.steps = {}
+        return len(self.sets) - 1
+
     def __call__(self, word: str) -> int:
         state, stem = 0, False
         for letter in word:
             if (state, letter) not in self.steps:
-                if len(self.steps) > 500_000:
-                    return NONE if not stem else STEM
+                if len(self.steps) >= self.limit:
+                    state = self.forget(state)
                 self.steps[state, letter] = self.step(state, letter)
             state = self.steps[state, letter]
             places = self.sets[state]

@@ -91,10 +91,11 @@ def test_contexts_find_identifiers_of_another_form(spark):
 
 
 def test_term_automaton_allows_one_error():
-    automaton = toxicity.TermAutomaton(["stupid", "scum"], ["moro"])
-    kinds = {w: automaton(w) for w in ["stupid", "stupd", "stuupid", "stopid", "stpd", "scum", "scam", "moronic", "moral", ""]}
     T, M, S, N = toxicity.TERM, toxicity.MISSPELT, toxicity.STEM, toxicity.NONE
-    assert list(kinds.values()) == [T, M, M, M, N, T, N, S, N, N]
+    for limit in (500_000, 3):  # the second one forgets its steps inside words
+        automaton = toxicity.TermAutomaton(["stupid", "scum"], ["moro"], limit)
+        kinds = {w: automaton(w) for w in ["stupid", "stupd", "stuupid", "stopid", "stpd", "scum", "scam", "moronic", "moral", ""]}
+        assert list(kinds.values()) == [T, M, M, M, N, T, N, S, N, N]
 
 
 def test_quotation_is_told_from_abuse():
