@@ -55,16 +55,19 @@ DIMENSION_REQUIRED = {
 VERDICT_COLUMNS = "file_path string, status string, errors array<string>, warnings array<string>, rows bigint"
 
 
-# Columns that a delivered file can have; further ones are ignored.
-MOST_FIELDS = 64
+def widest_header(headers: DataFrame) -> int:
+    """The most fields that any header line (the only column) can have with any separator."""
+    line = F.col(headers.columns[0])
+    found = F.greatest(*[F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit(""))) for sep in SEPARATORS])
+    return 1 + (headers.agg(F.max(found)).first()[0] or 0)
 
 
-def split_fields(line: Column, sep: str) -> Column:
-    """Fields of a CSV line, trimmed, without empty ones at its end; an empty field is null.
+def split_fields(line: Column, sep: str, width: int) -> Column:
+    """The first `width` fields of a CSV line, trimmed, without empty ones at its end; an empty field is null.
 
     Spark's own CSV reader splits the line, with one all-text schema for every file.
     """
-    names = [f"f{k}" for k in range(MOST_FIELDS)]
+    names = [f"f{k}" for k in range(width)]
     parsed = F.from_csv(line, ", ".join(f"{n} string" for n in names), {"sep": sep, "escape": '"', "maxCharsPerColumn": "-1"})
     # Each lambda names a result, so that the plan holds one parse and not one for each use of it.
     fields = F.transform(F.array(parsed), lambda row: F.transform(F.array(*[row[n] for n in names]), _text_or_null))
@@ -80,11 +83,11 @@ def _without_empty_end(fields: Column) -> Column:
     return F.slice(fields, F.lit(1), last)
 
 
-def split_by(line: Column, sep: Column) -> Column:
+def split_by(line: Column, sep: Column, width: int) -> Column:
     """`split_fields` with the separator chosen per row (one literal pattern per candidate)."""
     out = F.lit(None).cast("array<string>")
     for cand in reversed(SEPARATORS):
-        out = F.when(sep == cand, split_fields(line, cand)).otherwise(out)
+        out = F.when(sep == cand, split_fields(line, cand, width)).otherwise(out)
     return out
 
 
@@ -94,11 +97,11 @@ def decoded_text(content: Column) -> Column:
     return F.when(F.is_valid_utf8(content), utf8).otherwise(F.decode(content, "ISO-8859-1"))
 
 
-def detect_separator(header: Column) -> Column:
+def detect_separator(header: Column, width: int) -> Column:
     """The first candidate separator that splits the header into more than one field, else null."""
     out = F.lit(None).cast("string")
     for cand in reversed(SEPARATORS):
-        out = F.when(F.size(split_fields(header, cand)) > 1, F.lit(cand)).otherwise(out)
+        out = F.when(F.size(split_fields(header, cand, width)) > 1, F.lit(cand)).otherwise(out)
     return out
 
 
@@ -114,22 +117,24 @@ def file_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Files with their header parse, and one row per non-empty data line with its position.
 
     Adds: feed, folder_date, name, text, sep, header (array of names), parsed
-    (header has two or more fields), and per line: pos and fields.
+    (header has two or more fields), and per line: pos and fields. The header lines are
+    read once beforehand, since the widest one sets how many fields a line is split into.
     """
     text = decoded_text(F.col("content"))
+    width = widest_header(files.select(F.split(text, "\r?\n", 2)[0]))
     df = files.withColumns({
         "feed": O.feed_of(F.col("file_path")),
         "folder_date": O.folder_date_of(F.col("file_path")),
         "name": O.base_name_of(F.col("file_path")),
         "_lines": F.split(text, "\r?\n"),
     })
-    df = df.withColumn("sep", detect_separator(F.element_at("_lines", 1)))
-    df = df.withColumns({"header": split_by(F.element_at("_lines", 1), F.col("sep")),
+    df = df.withColumn("sep", detect_separator(F.element_at("_lines", 1), width))
+    df = df.withColumns({"header": split_by(F.element_at("_lines", 1), F.col("sep"), width),
                          "parsed": F.col("sep").isNotNull()})
     lines = df.select("*", F.posexplode(F.slice("_lines", F.lit(2), F.greatest(F.size("_lines") - 1, F.lit(0))))
                       .alias("pos", "line"))
     lines = lines.filter(F.col("parsed") & (F.col("line") != ""))
-    return df.drop("_lines"), lines.drop("_lines", "content").withColumn("fields", split_by(F.col("line"), F.col("sep")))
+    return df.drop("_lines"), lines.drop("_lines", "content").withColumn("fields", split_by(F.col("line"), F.col("sep"), width))
 
 
 def canonical_header(header: Column, aliases: dict[str, str]) -> Column:

@@ -126,12 +126,22 @@ def test_sales_values_parse_both_dialects(spark):
     assert accepted.filter(F.col("feed") == "full").count() == 2
 
 
+def test_columns_far_to_the_right_are_read(spark):
+    # A made-up file with 100 further columns before the required ones.
+    more = ",".join(f"x{k}" for k in range(100))
+    content = f"{more},Entity,CardCode\n{more},NORDA,7\n{more},NORDA,\n".encode()
+    row = ("m1", dt.datetime(2026, 2, 1, 6), "dim_tables/2026-02-01/customer_1.csv", content)
+    files = I.distinct_files(spark.createDataFrame([row], "message_id string, received_ts timestamp_ntz, file_path string, content binary"))
+    assert I.validate_files(files)[0].first().errors == ["null_in_required_column:CardCode:1"]
+    assert {r.code for r in I.file_lines(files)[1].select(I.field("CardCode").alias("code")).collect()} == {"7", None}
+
+
 def test_fields_equal_the_csv_module(spark):
     import csv
 
     # Made-up lines: empty first and last fields, a short line, a long quoted field.
     lines = [",a,b", "a,b,", "a", '"x, ""y""",2', '"' + "long " * 20_000 + '",z', "a,,c"]
-    got = spark.createDataFrame([(x,) for x in lines], "line string").select(I.split_fields(F.col("line"), ",").alias("f")).collect()
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(I.split_fields(F.col("line"), ",", 64).alias("f")).collect()
     for line, row in zip(lines, got):
         want = [v.strip() or None for v in next(csv.reader([line]))]
         while want and want[-1] is None:
