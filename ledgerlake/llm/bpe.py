@@ -207,16 +207,8 @@ class Transducer:
 def word_encoder(ranks: bytes) -> WordLookup:
     """Gives words their ids as 32-bit integers; a worker keeps it, with all it has learned, for its next tasks."""
     transducer, split = Transducer(read_ranks(ranks.splitlines())), regex.compile(SPLIT)
-    pieces: dict[str, bytes] = {}
-
-    def one(piece: str) -> bytes:
-        if piece not in pieces:
-            if len(pieces) > 100_000:
-                pieces.clear()
-            pieces[piece] = np.array(transducer(piece.encode()), np.int32).tobytes()
-        return pieces[piece]
-
-    return WordLookup(lambda missing: (b"".join(map(one, split.findall(w))) for w in missing), limit=250_000)
+    pieces = WordLookup(lambda missing: (np.array(transducer(piece.encode()), np.int32).tobytes() for piece in missing))
+    return WordLookup(lambda missing: map(b"".join, pieces(map(split.findall, missing))))
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:

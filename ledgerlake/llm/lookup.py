@@ -1,4 +1,4 @@
-"""A bounded per-worker cache of values computed for the space-separated words of texts."""
+"""A bounded per-worker cache of values computed for the words of texts."""
 
 from __future__ import annotations
 
@@ -10,24 +10,30 @@ from typing import Any
 class WordLookup:
     """Values of words: from a fixed table first, then a cache that computes what it misses in bulk.
 
-    Once the cache holds `limit` words, all are dropped but those in use at that moment,
-    so memory stays bounded however many different words a worker meets; results never
-    depend on what it holds.
+    The cache has two generations. When the newer one holds about `limit` bytes it
+    becomes the older one, which is forgotten at the next such change; a word met
+    meanwhile moves to the newer one. So frequent words stay, memory is bounded however
+    many different words a worker meets, and results never depend on what is held.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], table: dict[str, Any] | None = None, limit: int = 400_000) -> None:
+    #: About the bytes that a word, its value and their place in a table take beyond their content.
+    OVERHEAD = 180
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], table: dict[str, Any] | None = None, limit: int = 48 << 20) -> None:
         self.compute, self.table, self.limit = compute, table or {}, limit
-        self.held = dict(self.table)
+        self.held, self.older, self.size = dict(self.table), {}, 0
         # Lists of words are many objects without cycles; searching them for cycles often only costs time.
         gc.set_threshold(200_000, 20, 100)
 
     def __call__(self, texts: Iterable[list[str]]) -> list[list[Any]]:
         """For each list of words the list of their values."""
         texts = list(texts)
-        words = set().union(*texts)
-        if len(self.held) > self.limit + len(self.table):
-            self.held = self.table | {w: self.held[w] for w in words if w in self.held}
-        missing = list(words.difference(self.held))
+        if self.size > self.limit:
+            self.held, self.older, self.size = dict(self.table), self.held, 0
+        older, fresh = self.older, set().union(*texts).difference(self.held)
+        self.held.update((w, older[w]) for w in fresh if w in older)
+        missing = [w for w in fresh if w not in older]
         self.held.update(zip(missing, self.compute(missing), strict=True))
+        self.size += len(fresh) * self.OVERHEAD + 3 * sum(map(len, fresh))
         get = self.held.__getitem__
         return [list(map(get, words)) for words in texts]

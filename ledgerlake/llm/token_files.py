@@ -129,7 +129,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 def word_encoder(definition: str) -> WordLookup:
     """Gives words their ids; a worker keeps it, with all it has learned, for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordLookup(word_ids(Tokenizer.from_str(definition)), limit=800_000)
+    return WordLookup(word_ids(Tokenizer.from_str(definition)))
 
 
 def word_ids(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[bytes]]:
