@@ -4,7 +4,8 @@ A delivered file is one row holding its bytes. Decoding, line splitting, separat
 detection and quoted-field splitting are all column expressions (`is_valid_utf8`,
 `decode`, `split`, `regexp_extract_all`, `transform`), so files are parsed in
 parallel inside the scan stage and no Python runs per row. Lines are exploded with
-their position; a file's verdict is one aggregate over its lines.
+their position (a line goes on while a quoted field is open); a file's verdict is one
+aggregate over its lines.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def split_fields(line: Column, sep: str, width: int) -> Column:
     Spark's own CSV reader splits the line, with one all-text schema for every file.
     """
     names = [f"f{k}" for k in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{n} string" for n in names), {"sep": sep, "escape": '"', "maxCharsPerColumn": "-1"})
+    parsed = F.from_csv(line, ", ".join(f"{n} string" for n in names), {"sep": sep, "escape": '"', "maxCharsPerColumn": "-1", "multiLine": "true"})
     # Each lambda names a result, so that the plan holds one parse and not one for each use of it.
     fields = F.transform(F.array(parsed), lambda row: F.transform(F.array(*[row[n] for n in names]), _text_or_null))
     return F.when(line.isNotNull(), F.transform(fields, _without_empty_end)[0])
@@ -91,6 +92,21 @@ def split_by(line: Column, sep: Column, width: int) -> Column:
     return out
 
 
+def data_lines(text: Column, sep: Column) -> Column:
+    """The lines of a delimited text, without line ends; a line break inside a quoted field is part of the field.
+
+    A quote opens a field only at its start, and two quotes inside stand for one. A quote
+    that is never closed is ordinary text. Empty lines may appear between others.
+    """
+    out = F.array().cast("array<string>")
+    for cand in reversed(SEPARATORS):
+        other = rf"[^\r\n\x{ord(cand):02x}]*+"
+        plain = rf"{other}(?:\r(?!\n){other})*+"
+        field = rf'(?:"[^"]*+(?:""[^"]*+)*+"{plain}|{plain})'
+        out = F.when(sep == cand, F.regexp_extract_all(text, F.lit(rf"{field}(?:\x{ord(cand):02x}{field})*+"), F.lit(0))).otherwise(out)
+    return out
+
+
 def decoded_text(content: Column) -> Column:
     """UTF-8 (a leading BOM dropped) when the bytes are valid UTF-8, else Latin-1."""
     utf8 = F.regexp_replace(F.decode(content, "UTF-8"), "^\uFEFF", "")
@@ -126,15 +142,14 @@ def file_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "feed": O.feed_of(F.col("file_path")),
         "folder_date": O.folder_date_of(F.col("file_path")),
         "name": O.base_name_of(F.col("file_path")),
-        "_lines": F.split(text, "\r?\n"),
+        "_parts": F.split(text, "\r?\n", 2),
     })
-    df = df.withColumn("sep", detect_separator(F.element_at("_lines", 1), width))
-    df = df.withColumns({"header": split_by(F.element_at("_lines", 1), F.col("sep"), width),
+    df = df.withColumn("sep", detect_separator(F.element_at("_parts", 1), width))
+    df = df.withColumns({"header": split_by(F.element_at("_parts", 1), F.col("sep"), width),
                          "parsed": F.col("sep").isNotNull()})
-    lines = df.select("*", F.posexplode(F.slice("_lines", F.lit(2), F.greatest(F.size("_lines") - 1, F.lit(0))))
-                      .alias("pos", "line"))
+    lines = df.select("*", F.posexplode(data_lines(F.get("_parts", F.lit(1)), F.col("sep"))).alias("pos", "line"))
     lines = lines.filter(F.col("parsed") & (F.col("line") != ""))
-    return df.drop("_lines"), lines.drop("_lines", "content").withColumn("fields", split_by(F.col("line"), F.col("sep"), width))
+    return df.drop("_parts"), lines.drop("_parts", "content").withColumn("fields", split_by(F.col("line"), F.col("sep"), width))
 
 
 def canonical_header(header: Column, aliases: dict[str, str]) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import re
 from decimal import Decimal, InvalidOperation
 
@@ -162,3 +164,21 @@ def test_second_run_keeps_rows_of_the_first(spark, tmp_path):
         spark.createDataFrame(files, schema).write.mode("overwrite").parquet(f"{path}/delivered_files.parquet")
         counts.append(ingest_sales_extracts(spark, path, root).count())
     assert 0 < counts[0] < counts[1] == counts[2]
+
+
+def test_line_breaks_in_quoted_fields_read_as_the_csv_module_reads_them(spark):
+    """Made-up files with line breaks, separators and doubled quotes inside fields, and quotes inside plain ones."""
+    bodies = {
+        ",": '"a","b\nc, ""d""\r\n\r\ne","1"\r\n"f","g","2"\r\n\r\nh,5" tube,3\r\n,"\n",4\n"last","no end",5',
+        ";": 'x;"one;\ntwo";6\r\ny;z;7\r\n',
+        "=": '"=a"=u\n=r s=8\n"long ' + "line\n" * 20_000 + '"=t=9\n',
+    }
+    files = [(f"m{k}", dt.datetime(2026, 2, 1), f"dim_tables/2026-02-01/f{k}.csv", f"A{sep}B{sep}C\n{body}".encode()) for k, (sep, body) in enumerate(bodies.items())]
+    df = spark.createDataFrame(files, "message_id string, received_ts timestamp_ntz, file_path string, content binary")
+    _, lines = I.file_lines(df)
+    got: dict[str, list] = {}
+    for row in sorted(lines.select("name", "pos", "fields").collect()):
+        got.setdefault(row["name"], []).append([f or "" for f in row["fields"]])
+    expected = {f"f{k}.csv": [[f.strip() for f in row] for row in csv.reader(io.StringIO(body, newline=""), delimiter=sep) if row]
+                for k, (sep, body) in enumerate(bodies.items())}
+    assert got == expected
