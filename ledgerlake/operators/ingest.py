@@ -45,6 +45,8 @@ SALES_COLUMNS = ["entity", "doc_entry", "doc_num", "doc_date", "doc_type", "line
                  "description", "quantity", "net_revenue", "slp_code", "update_date"]
 SALES_NOT_NULL = ["entity", "doc_entry", "doc_date", "line_num", "net_revenue"]
 SALES_FEEDS = {"sales_full": "full", "sales_daily": "daily"}
+# A line occurs once in each snapshot of a feed.
+SNAPSHOT_KEY = ["feed", "snapshot_date", "entity", "doc_type", "doc_entry", "line_num"]
 
 # Dimension files: a word in the file name (any case) -> required columns.
 DIMENSION_REQUIRED = {
@@ -210,12 +212,16 @@ def required_for(name: Column) -> Column:
 
 
 def validate_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Verdicts for sales and dimension files, and the typed sales lines of every file.
+    """Verdicts for sales and dimension files, and the typed sales lines of every file."""
+    return judge_files(*file_lines(files))
+
+
+def judge_files(heads: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`validate_files` for files that `file_lines` has parsed.
 
     One aggregate per file over its lines gives rows and null counts; files without a
     data line still get a verdict (left join from the file list).
     """
-    heads, lines = file_lines(files)
     heads = heads.withColumn("canon", canonical_header(F.col("header"), SALES_HEADERS))
     lines = lines.withColumn("canon", canonical_header(F.col("header"), SALES_HEADERS))
     is_sales = F.col("feed").isin(*SALES_FEEDS)
@@ -280,17 +286,20 @@ def failed_sales_dates(verdicts: DataFrame) -> DataFrame:
             .filter(F.col("_ok") == 0).select("pipeline", "run_date", F.lit("failed").alias("status")))
 
 
-def accepted_sales(verdicts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Rows of accepted sales files, one per key: the later-received file, then the later line, wins."""
+def accepted_rows(verdicts: DataFrame, sales: DataFrame) -> DataFrame:
+    """All rows of accepted sales files with their feed, snapshot date and source file."""
     ok = verdicts.filter((F.col("status") == "accepted") & F.col("feed").isin(*SALES_FEEDS)).select("file_path")
-    rows = sales.join(ok, "file_path", "left_semi").withColumns({
+    return sales.join(ok, "file_path", "left_semi").withColumns({
         "snapshot_date": F.col("folder_date"),
         "source_file": F.col("name"),
         "feed": F.element_at(F.create_map(*[F.lit(x) for kv in SALES_FEEDS.items() for x in kv]), F.col("feed")),
     })
-    key = ["feed", "snapshot_date", "entity", "doc_type", "doc_entry", "line_num"]
-    w = Window.partitionBy(*key).orderBy(F.col("received_ts").desc(), F.col("pos").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def accepted_sales(verdicts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rows of accepted sales files, one per key: the later-received file, then the later line, wins."""
+    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.col("received_ts").desc(), F.col("pos").desc())
+    return accepted_rows(verdicts, sales).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def keep_newest(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -6,10 +6,10 @@ result each stream must reach, however its input is split into micro-batches.
 
 from __future__ import annotations
 
-from ..streaming.jobs import ingest_new_deliveries_stream, suppress_repeat_failures, upsert_sales_stream
+from ..streaming.jobs import compact_sales_upsert, ingest_new_deliveries_stream, suppress_repeat_failures, upsert_sales_stream
 
 # Jobs of this module that are registered as queries.
-QUERIES = ("upsert_sales_stream", "ingest_new_deliveries_stream", "suppress_repeat_failures")
+QUERIES = ("upsert_sales_stream", "compact_sales_upsert", "ingest_new_deliveries_stream", "suppress_repeat_failures")
 __all__ = list(QUERIES)
 
 UPSERT_SALES_STREAM_SQL = """
@@ -22,6 +22,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY entity, doc_type, doc_entry, lin
       WHERE entity IS NOT NULL AND doc_type IS NOT NULL AND doc_entry IS NOT NULL AND line_num IS NOT NULL) t
 WHERE rn = 1"""
 
+COMPACT_SALES_UPSERT_SQL = UPSERT_SALES_STREAM_SQL.replace("snapshot_date\nFROM", "snapshot_date, source_file, file_row\nFROM", 1)
+
 INGEST_NEW_DELIVERIES_STREAM_SQL = """
 SELECT message_id, file_path, split_part(file_path, '/', 1) AS feed,
        TRY_CAST(split_part(file_path, '/', 2) AS DATE) AS folder_date, received_ts,

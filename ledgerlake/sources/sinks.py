@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 ZSTD = "zstd"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all files. Callers pass only folders that they wrote themselves in the same run."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_per_partition_csv(df: DataFrame, path: str, by: list[str]) -> None:
     """One CSV file (with header) per combination of `by`; hash-partitioning first gives one writer per value."""
     (df.repartition(*by).write.mode("overwrite").partitionBy(*by)

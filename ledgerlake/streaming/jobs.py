@@ -3,12 +3,13 @@
 Each job reads its table as a file stream, keeps its progress in a checkpoint folder
 below the session's `spark.checkpoint.dir` (or a folder the caller names, so a restart
 resumes it), runs with an available-now trigger, and returns its output as read back
-from storage. Every micro-batch writes to a folder named by its batch id, so a batch
-that is retried after a failure overwrites exactly its own output and nothing else.
+from storage. Every micro-batch writes to folders of its own, so a batch that is retried
+after a failure overwrites exactly its own output and nothing else.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.columns import conform
 from ..operators import files as O
 from ..session import fresh_dir
-from ..sources.sinks import ZSTD
+from ..sources.sinks import ZSTD, remove_folder
 
 SALES_LINE_SCHEMA = (
     "entity string, doc_type string, doc_entry bigint, doc_num bigint, doc_date date, line_num int, "
@@ -32,6 +33,7 @@ UPSERT_COLUMNS = (
     "card_code string, item_code string, quantity decimal(19,6), net_revenue decimal(19,6), slp_code int, "
     "update_date date, feed string, snapshot_date date"
 )
+COMPACTED_COLUMNS = UPSERT_COLUMNS + ", source_file string, file_row int"
 LINE_KEY = ["entity", "doc_type", "doc_entry", "line_num"]
 
 DELIVERY_SCHEMA = "message_id string, received_ts timestamp_ntz, file_path string, content binary"
@@ -81,29 +83,92 @@ def upsert_sales_stream(spark: SparkSession, data_dir: str, root: str | None = N
                         files_per_batch: int | None = None) -> DataFrame:
     """Apply every sales snapshot, read as a stream, to a target keeping the newest version of each line.
 
-    Each micro-batch is reduced to its newest version per key and written to
-    `target/batch_id=<id>` (a retried batch rewrites only its own folder; the table
-    being read is never overwritten). The target is read merge-on-read: the newest
-    version per key over all batch folders, with the same total order as within a
-    batch, so the result does not depend on batch boundaries or arrival order.
+    Each micro-batch is reduced to its newest version per key and written to a folder of
+    its own; the table being read is never overwritten. The result does not depend on
+    batch boundaries or arrival order, since the newest version per key over all folders
+    is taken by the same total order as within a batch.
     """
-    root = root or fresh_dir(spark, "sales-upsert")
-    target = f"{root}/target"
+    target = SalesTarget(spark, root or fresh_dir(spark, "sales-upsert"))
+    run_upsert(spark, data_dir, target, files_per_batch)
+    return conform(newest_version(target.rows()), UPSERT_COLUMNS)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        (newest_version(batch).write.mode("overwrite").option("compression", ZSTD)
-         .parquet(f"{target}/batch_id={batch_id}"))
 
+def run_upsert(spark: SparkSession, data_dir: str, target: SalesTarget, files_per_batch: int | None = None) -> None:
+    """Bring `target` up to date with the sales lines, going on from its checkpoint."""
     stream = _table_stream(spark, data_dir, "sales_lines", SALES_LINE_SCHEMA, files_per_batch)
-    _run(stream.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
-    return read_upsert_target(spark, target)
+    _run(stream.writeStream.foreachBatch(target.apply), f"{target.root}/checkpoint")
 
 
-def read_upsert_target(spark: SparkSession, target: str) -> DataFrame:
-    versions = _read_or_none(spark, target, SALES_LINE_SCHEMA + ", batch_id bigint")
-    if versions is None:
-        return spark.createDataFrame([], UPSERT_COLUMNS)
-    return conform(newest_version(versions), UPSERT_COLUMNS)
+class SalesTarget:
+    """The stored target of the sales upsert: folders of line versions and a log that says which of them count.
+
+    `log` has one row for each finished write: a batch that was applied, or a compaction
+    with the last batch it took in. Readers take the newest compaction and the batches
+    after it, and look at no other folder. A row is logged after its folder is complete,
+    so an interrupted write, whether of a batch or of a compaction, changes nothing. A
+    batch that is applied again rewrites its own folder with the same lines, and doesn't
+    count again if it was compacted meanwhile. The log and the checkpoint below `root`
+    belong together.
+    """
+
+    LOG = "kind string, folder string, batch_id bigint"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self.made: set[str] = set()
+
+    def write(self, versions: DataFrame, folder: str, kind: str, batch_id: int) -> None:
+        versions.write.mode("overwrite").option("compression", ZSTD).parquet(f"{self.root}/target/{folder}")
+        self.made.add(folder)
+        self.spark.createDataFrame([(kind, folder, batch_id)], self.LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(newest_version(batch), f"batch-{batch_id}", "batch", batch_id)
+
+    def folders(self) -> tuple[list[str], int]:
+        """The folders that count, and the last batch in them; the log has one row for each write since the start."""
+        log = _read_or_none(self.spark, f"{self.root}/log", self.LOG)
+        if log is None:
+            return [], -1
+        base = log.filter("kind = 'compaction'").agg(F.max(F.struct("batch_id", "folder")).alias("base")).first()["base"]
+        upto = base["batch_id"] if base else -1
+        later = {r["batch_id"]: r["folder"] for r in log.filter((F.col("kind") == "batch") & (F.col("batch_id") > upto)).collect()}
+        return ([base["folder"]] if base else []) + [later[k] for k in sorted(later)], max(later, default=upto)
+
+    def rows(self) -> DataFrame:
+        """All stored rows that count, as they stand: one per line and folder."""
+        folders, _ = self.folders()
+        if not folders:
+            return self.spark.createDataFrame([], SALES_LINE_SCHEMA)
+        return self.spark.read.schema(SALES_LINE_SCHEMA).parquet(*[f"{self.root}/target/{f}" for f in folders])
+
+    def compact(self) -> None:
+        """Replace the folders that count by one that holds the newest version of each line.
+
+        The stream may go on meanwhile: batches applied later are newer than the ones taken
+        in. Replaced folders are deleted if this object wrote them; those of earlier runs
+        stay on disk, where no reader looks at them.
+        """
+        folders, upto = self.folders()
+        if len(folders) < 2 and not any(f.startswith("batch-") for f in folders):
+            return
+        rows = self.spark.read.schema(SALES_LINE_SCHEMA).parquet(*[f"{self.root}/target/{f}" for f in folders])
+        self.write(newest_version(rows), f"compacted-{upto}-{uuid.uuid4().hex[:8]}", "compaction", upto)
+        for folder in self.made.intersection(folders):
+            remove_folder(self.spark, f"{self.root}/target/{folder}")
+            self.made.remove(folder)
+
+
+def compact_sales_upsert(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """Apply the sales lines in batches of one file each, then store one newest version per line.
+
+    Returns the rows of the target as they stand on disk. Source file and row are kept, so
+    that a version arriving later is compared by the same order.
+    """
+    target = SalesTarget(spark, root or fresh_dir(spark, "sales-upsert"))
+    run_upsert(spark, data_dir, target, files_per_batch)
+    target.compact()
+    return conform(target.rows(), COMPACTED_COLUMNS)
 
 
 # ---------------------------------------------------------------- landing deliveries
@@ -121,18 +186,18 @@ def ingest_new_deliveries_stream(spark: SparkSession, data_dir: str, root: str |
     """Land every delivered message once, by arrival date, surviving restarts.
 
     Per micro-batch: the first delivery per message id, unless an earlier batch landed
-    that one or one received before it (the batch's own folder is not looked at, so a
-    retry lands the same rows again in place). When a delivery arrives after a later one
-    of the same message, both are landed and the first is read. File bytes are landed
-    under `landed/feed=<feed>/folder_date=<date>/` with the file's base name. When a
-    batch lands something new, `on_new(landed_rows, batch_id)` runs (by default the
-    batch id is recorded in `transform_runs/`), so the downstream transform only
-    starts when there is new input.
+    that one or one received before it (rows of the batch itself are not looked at, so a
+    retry lands them again in place). A message's bytes are landed in a folder of their
+    own, `landed/feed=<feed>/folder_date=<date>/name=<file name>/`; when a delivery turns
+    up that was received before the one landed, it takes that one's place. When a batch
+    lands something new, `on_new(landed_rows, batch_id)` runs (by default the batch id is
+    recorded in `transform_runs/`), so the downstream transform only starts when there is
+    new input.
     """
     root = root or fresh_dir(spark, "deliveries")
     landed_path = f"{root}/landed"
-    landed_schema = ("message_id string, received_ts timestamp_ntz, file_path string, name string, "
-                     "content binary, batch_id bigint, feed string, folder_date date")
+    landed_schema = ("message_id string, received_ts timestamp_ntz, file_path string, "
+                     "content binary, batch_id bigint, feed string, folder_date date, name string")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         new = first_deliveries(batch)
@@ -148,9 +213,9 @@ def ingest_new_deliveries_stream(spark: SparkSession, data_dir: str, root: str |
             "batch_id": F.lit(batch_id).cast("bigint"),
         }).persist()
         try:
-            (new.hint("rebalance", "feed", "folder_date").write.mode("overwrite")
+            (new.hint("rebalance", "feed", "folder_date", "name").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").option("compression", ZSTD)
-             .partitionBy("batch_id", "feed", "folder_date").parquet(landed_path))
+             .partitionBy("feed", "folder_date", "name").parquet(landed_path))
             if not new.isEmpty():
                 if on_new is not None:
                     on_new(new, batch_id)
