@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import zero, conform, month_start, strip_ws
+from ..functions.columns import zero, conform, lookup, month_start, strip_ws
 from .measures import safe_ratio
 from .reports import attainment_pct, full_outer_zero, in_years
 
@@ -278,3 +278,25 @@ def control_totals(merged: DataFrame, fact: DataFrame, rate_of, expected: DataFr
         df = df.withColumn("expected", F.lit(None).cast("decimal(38,8)"))
     df = df.withColumn("delta", F.col("external_eur") - F.col("expected"))
     return conform(df, CONTROL_TOTAL_COLUMNS)
+
+
+OWNER_COLUMNS = "level string, owner string, year int, month int, revenue_eur decimal(38,8), units decimal(38,6), budget_eur decimal(38,6)"
+
+
+def owner_performance(fact: DataFrame, budget: DataFrame, customers: DataFrame, people: DataFrame) -> DataFrame:
+    """Revenue, units and budget by the customer's owner on four levels: month, year, owner and total.
+
+    `budget` has entity, resolved_code, budget_month and amount_eur. Both sides are summed
+    per customer and month and stacked before owners are joined, so neither multiplies the
+    other and one pass gives all levels.
+    """
+    actual = fact.groupBy("entity", "card_code", F.year("doc_date").alias("year"), F.month("doc_date").alias("month")).agg(
+        F.sum("revenue_eur").alias("revenue_eur"), F.sum("quantity").alias("units"))
+    planned = budget.groupBy("entity", F.col("resolved_code").alias("card_code"), F.year("budget_month").alias("year"), F.month("budget_month").alias("month")).agg(
+        F.coalesce(F.sum("amount_eur"), F.lit(0)).cast("decimal(38,6)").alias("budget_eur"))
+    owners = customers.join(people, ["entity", "slp_code"]).select("entity", "card_code", F.col("slp_name").alias("owner"))
+    both = actual.unionByName(planned, allowMissingColumns=True).join(owners, ["entity", "card_code"], "left")
+    both = both.withColumn("owner", F.coalesce("owner", F.lit("Unassigned")))
+    sums = both.rollup("owner", "year", "month").agg(
+        F.grouping_id().alias("_level"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("revenue_eur", "units", "budget_eur")])
+    return conform(sums.withColumn("level", lookup("_level", {0: "month", 1: "year", 3: "owner", 7: "total"})), OWNER_COLUMNS)
