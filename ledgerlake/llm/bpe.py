@@ -48,7 +48,7 @@ class Transducer:
     tree), oldest first; steps are remembered by state and byte.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = 600_000) -> None:
         self.ranks, self.limit = ranks, limit
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.tree: dict[int, int] = {}
@@ -70,6 +70,8 @@ class Transducer:
         self.entries = [self.start]
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.seen: set[int] = set()
+        self.pairs: dict[int, bool] = {}
+        self.lasts: dict[int, list[int]] = {}
 
     def merge(self, piece: bytes) -> tuple[list[bytes], list[tuple[bytes, int, int]]]:
         """Join, again and again, the neighbours of least rank: what is left, and the (start, length) of parts with the rank that took them up."""
@@ -100,6 +102,12 @@ class Transducer:
         first and some part at the start of the second would be joined before either is
         taken up by its own token.
         """
+        key = before << 32 | token
+        if key not in self.pairs:
+            self.pairs[key] = self.stays_split(before, token)
+        return self.pairs[key]
+
+    def stays_split(self, before: int, token: int) -> bool:
         own = self.edges(token)
         if before < 0 or own is None:
             return own is not None
@@ -186,7 +194,7 @@ class Transducer:
         """The ids of one piece of the split pattern. A step becomes part of the transducer when it is needed a second time."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.steps) + len(self.seen) > self.limit:
+        if len(self.steps) + len(self.seen) + len(self.pairs) > self.limit:
             self.forget()
         steps, state, ids = self.steps, 0, []
         for k, byte in enumerate(piece):
@@ -200,7 +208,9 @@ class Transducer:
             state = found[0]
             if found[1]:
                 ids += found[1]
-        return ids + self.follow(state, b"")
+        if state not in self.lasts:
+            self.lasts[state] = self.follow(state, b"")
+        return ids + self.lasts[state]
 
 
 @lru_cache(maxsize=1)
