@@ -7,7 +7,6 @@ import codecs
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ledgerlake.llm.lookup import WordLookup
+from ledgerlake.llm.lookup import WordLookup, kept_by_worker
 from ledgerlake.llm.words import slices
 from ledgerlake.sources.tables import read_table
 
@@ -48,7 +47,7 @@ class Transducer:
     tree), oldest first; steps are remembered by state and byte.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 600_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], limit: int = 400_000) -> None:
         self.ranks, self.limit = ranks, limit
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.tree: dict[int, int] = {}
@@ -213,7 +212,7 @@ class Transducer:
         return ids + self.lasts[state]
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def word_encoder(ranks: bytes) -> WordLookup:
     """Gives words their ids as 32-bit integers; a worker keeps it, with all it has learned, for its next tasks."""
     transducer, split = Transducer(read_ranks(ranks.splitlines())), regex.compile(SPLIT)

@@ -4,8 +4,29 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable
+from functools import wraps
 from typing import Any
 
+#: The one object that a worker keeps between tasks, by what made it.
+_kept: dict[tuple, Any] = {}
+
+
+def kept_by_worker(make: Callable[..., Any]) -> Callable[..., Any]:
+    """Let a worker keep what `make` returned for its next tasks, until it works for another purpose.
+
+    Workers outlive the stage that they were started for, so an encoder and all that it has
+    learned must not stay in memory once a later stage looks up words of its own.
+    """
+
+    @wraps(make)
+    def get(*key: Any) -> Any:
+        if (make, *key) not in _kept:
+            made = make(*key)
+            _kept[(make, *key)] = made
+        return _kept[(make, *key)]
+
+    return get
+
 
 class WordLookup:
     """Values of words: from a fixed table first, then a cache that computes what it misses in bulk.
@@ -20,6 +41,7 @@ class WordLookup:
     OVERHEAD = 180
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], table: dict[str, Any] | None = None, limit: int = 48 << 20) -> None:
+        _kept.clear()
         self.compute, self.table, self.limit = compute, table or {}, limit
         self.held, self.older, self.size = dict(self.table), {}, 0
         # Lists of words are many objects without cycles; searching them for cycles often only costs time.

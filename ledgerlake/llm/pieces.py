@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from ledgerlake.llm.lookup import WordLookup
+from ledgerlake.llm.lookup import WordLookup, kept_by_worker
 from ledgerlake.llm.words import slices
 from ledgerlake.sources.tables import read_table
 
@@ -144,7 +143,7 @@ class Merger:
         return [whole[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def word_encoder(definition: bytes) -> tuple[SentencePieceProcessor, re.Pattern, WordLookup]:
     """The model, the pattern of its words and their ids; a worker keeps them for its next tasks."""
     model = SentencePieceProcessor(model_proto=definition)

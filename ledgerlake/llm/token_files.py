@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.lookup import WordLookup
+from ledgerlake.llm.lookup import WordLookup, kept_by_worker
 from ledgerlake.llm.bpe import spaced_words
 from ledgerlake.llm.words import slices
 from ledgerlake.session import fresh_dir
@@ -125,7 +124,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def word_encoder(definition: str) -> WordLookup:
     """Gives words their ids; a worker keeps it, with all it has learned, for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
