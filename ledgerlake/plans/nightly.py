@@ -158,7 +158,8 @@ def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
         run = f"{house.number:06d}-{uuid.uuid4().hex[:8]}"
         house.write(unheard, "deliveries", run)
         unseen = delivered.join(known.select("message_id"), "message_id", "left_anti")
-        house.write(I.distinct_files(unseen), "files", run)
+        # A fixed number of parts keeps Spark from joining them: parsing a file costs far more than reading it.
+        house.write(I.distinct_files(unseen).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path"), "files", run)
         take_in(house, house.read("files", "file_path string, received_ts timestamp_ntz, content binary", [run]), run)
         house.write(report(house, run), "report", run)
         publish(house, run)
