@@ -98,3 +98,31 @@ def link_customer_identities(customers: DataFrame, matches: DataFrame) -> DataFr
     named = customers.select("entity", "card_code").join(groups, ["entity", "card_code"], "left").withColumn("least", F.coalesce("least", account()))
     sizes = named.groupBy("least").agg(F.count("*").alias("members"))
     return conform(named.join(sizes, "least").withColumn("golden_id", F.concat_ws("|", "least.entity", "least.card_code")), IDENTITY_COLUMNS)
+
+
+OVERVIEW_COLUMNS = (
+    "golden_id string, accounts bigint, entities bigint, owner string, revenue_2025 decimal(38,8), revenue_2026 decimal(38,8), "
+    "budget_2026 decimal(38,6), last_purchase date"
+)
+
+
+def account_overview(groups: DataFrame, fact: DataFrame, budget: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per business: its accounts, owner, revenue of 2025 and 2026, budget of 2026 and last purchase.
+
+    `groups` has entity, card_code and golden_id; `budget` entity, resolved_code,
+    budget_month and amount_eur; `owners` entity, card_code and owner. The business's
+    owner is that of its account with most revenue. Sales and budget are summed per
+    account before they meet, so neither multiplies the other.
+    """
+    account = ["entity", "card_code"]
+    year, purchase = F.year("doc_date"), (F.col("doc_type") == "Invoice") & (F.col("revenue_eur") > 0)
+    sales = fact.groupBy(*account).agg(
+        F.sum(F.when(year == 2025, F.col("revenue_eur"))).alias("revenue_2025"), F.sum(F.when(year == 2026, F.col("revenue_eur"))).alias("revenue_2026"),
+        F.max(F.when(purchase, F.col("doc_date"))).alias("last_purchase"))
+    planned = budget.filter(F.year("budget_month") == 2026).groupBy("entity", F.col("resolved_code").alias("card_code")).agg(F.sum("amount_eur").alias("budget_2026"))
+    rows = groups.join(sales, account, "left").join(planned, account, "left").join(owners, account, "left")
+    rows = rows.fillna({"owner": "Unassigned"}).withColumns({c: F.coalesce(c, F.lit(0)) for c in ("revenue_2025", "revenue_2026", "budget_2026")})
+    return conform(rows.groupBy("golden_id").agg(
+        F.count("*").alias("accounts"), F.count_distinct("entity").alias("entities"),
+        F.min(F.struct(-(F.col("revenue_2025") + F.col("revenue_2026")), *account, "owner"))["owner"].alias("owner"),
+        *[F.sum(c).alias(c) for c in ("revenue_2025", "revenue_2026", "budget_2026")], F.max("last_purchase").alias("last_purchase")), OVERVIEW_COLUMNS)

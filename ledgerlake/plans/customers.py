@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import budget as B
 from ..operators import buying, history, identities, insights
@@ -152,3 +153,11 @@ def link_customer_identities(spark: SparkSession, data_dir: str, root: str | Non
     customers, path = Lake(spark, data_dir).customers, f"{root or fresh_dir(spark, 'identities')}/matches"
     identities.matched_accounts(customers).write.mode("overwrite").option("compression", ZSTD).parquet(path)
     return identities.link_customer_identities(customers, spark.read.parquet(path))
+
+
+def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per real business across its codes and entities: accounts, owner, revenue, budget and last purchase."""
+    lake = Lake(spark, data_dir)
+    owners = lake.customers.join(lake.salespeople, ["entity", "slp_code"]).select("entity", "card_code", F.col("slp_name").alias("owner"))
+    return identities.account_overview(
+        link_customer_identities(spark, data_dir), lake.fact_sales, B.resolve_customer(lake.budget, lake.customers, keep_columns=True), owners)

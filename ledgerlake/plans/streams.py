@@ -7,9 +7,10 @@ result each stream must reach, however its input is split into micro-batches.
 from __future__ import annotations
 
 from ..streaming.jobs import compact_sales_upsert, ingest_new_deliveries_stream, suppress_repeat_failures, upsert_sales_stream
+from ..streaming.outages import pipeline_outages
 
 # Jobs of this module that are registered as queries.
-QUERIES = ("upsert_sales_stream", "compact_sales_upsert", "ingest_new_deliveries_stream", "suppress_repeat_failures")
+QUERIES = ("upsert_sales_stream", "compact_sales_upsert", "ingest_new_deliveries_stream", "suppress_repeat_failures", "pipeline_outages")
 __all__ = list(QUERIES)
 
 UPSERT_SALES_STREAM_SQL = """
@@ -48,3 +49,17 @@ k AS (
 SELECT pipeline, run_ts, run_date, alert_key
 FROM (SELECT *, lag(alert_key) OVER (PARTITION BY pipeline ORDER BY run_ts, alert_key) AS prev FROM k) t
 WHERE prev IS NULL OR prev <> alert_key"""
+
+
+PIPELINE_OUTAGES_SQL = """
+WITH r AS (
+  SELECT pipeline, run_ts, bool_or(len(errors) > 0 OR status = 'error' OR len(dead_letter_paths) > 0) AS failed, flatten(list(errors)) AS errors
+  FROM run_events GROUP BY pipeline, run_ts),
+m AS (SELECT *, failed AND NOT coalesce(lag(failed) OVER w, false) AS begins,
+             min(CASE WHEN NOT failed THEN run_ts END) OVER (PARTITION BY pipeline ORDER BY run_ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ok
+      FROM r WINDOW w AS (PARTITION BY pipeline ORDER BY run_ts)),
+g AS (SELECT *, sum(begins::INT) OVER (PARTITION BY pipeline ORDER BY run_ts) AS outage FROM m)
+SELECT pipeline, min(run_ts) AS started_ts, min(next_ok) AS ended_ts, count(*) AS failed_runs,
+       CAST(floor(epoch(min(next_ok) - min(run_ts))) AS BIGINT) AS seconds,
+       list_sort(list_distinct(list_filter(flatten(list(errors)), lambda x: x IS NOT NULL))) AS errors
+FROM g WHERE failed GROUP BY pipeline, outage"""

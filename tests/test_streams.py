@@ -17,6 +17,7 @@ CASES = [
     ("sales_lines", "snapshot_date", streams.upsert_sales_stream, streams.UPSERT_SALES_STREAM_SQL),
     ("delivered_files", "received_ts", streams.ingest_new_deliveries_stream, streams.INGEST_NEW_DELIVERIES_STREAM_SQL),
     ("run_events", "run_ts", streams.suppress_repeat_failures, streams.SUPPRESS_REPEAT_FAILURES_SQL),
+    ("run_events", "run_ts", streams.pipeline_outages, streams.PIPELINE_OUTAGES_SQL),
 ]
 
 
