@@ -16,6 +16,7 @@ from ledgerlake.llm.lookup import WordLookup, kept_by_worker
 from ledgerlake.llm.bpe import spaced_words
 from ledgerlake.llm.words import slices
 from ledgerlake.session import fresh_dir
+from ledgerlake.sources.sinks import remove_folder
 from ledgerlake.sources.tables import read_table
 
 #: Longest code in bits; the decoding table has two to this power entries.
@@ -222,9 +223,13 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         if held:
             yield block()
 
-    dealt = tokens.mapInArrow(encoded, "doc_id long, n_ids long, codes binary, offsets array<long>").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ranges are found by reading what is dealt out twice, so codes are stored before that; they take a third of the ids' space.
+    tokens.mapInArrow(encoded, "doc_id long, n_ids long, codes binary, offsets array<long>").write.option("compression", "none").parquet(f"{path}/unordered")
+    remove_folder(spark, f"{path}/ids")
+    dealt = spark.read.parquet(f"{path}/unordered").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     kinds = "part long, before long, docs array<long>, n_ids array<long>, offsets array<long>, codes binary"
     dealt.mapInArrow(blocks, kinds).write.option("compression", "none").parquet(f"{path}/blocks")
+    remove_folder(spark, f"{path}/unordered")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
