@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import insights as I
+from ledgerlake.operators import star as G
+from ledgerlake.plans import lake
 
 
 def plan(df) -> str:
@@ -24,3 +26,17 @@ def test_missing_products_are_listed_without_shuffling_pairs(spark):
     every = {(f"c{c}", f"p{p}") for c in range(6) for p in range(9)}
     for found in (got, I.not_purchased(fact, customers, products, 2025, block=2)):
         assert sorted(map(tuple, found.collect())) == sorted(("E", c, p) for c, p in every - bought)
+
+
+def test_lines_of_one_item_are_joined_in_several_parts(spark, sf001, monkeypatch):
+    whole = lake.Lake(spark, sf001)
+    monkeypatch.setattr(lake, "LINES_PER_PART", 10_000)
+    parts = lake.Lake(spark, sf001)
+    assert whole.fact_sales.exceptAll(parts.fact_sales).isEmpty() and parts.fact_sales.exceptAll(whole.fact_sales).isEmpty()
+    lines = parts.merged_sales.filter("entity = 'NORDA'").withColumns({"item_code": F.lit("hot"), "card_code": F.lit("hot")})
+    fact = G.build_fact_sales(lines, parts.customers.hint("merge"), parts.products.hint("merge"), parts.salespeople, spread=8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert len({r[0] for r in fact.select(F.spark_partition_id()).collect()}) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
