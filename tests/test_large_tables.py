@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import budget as B
 from ledgerlake.operators import insights as I
 from ledgerlake.operators import star as G
 from ledgerlake.plans import lake
@@ -40,3 +42,16 @@ def test_lines_of_one_item_are_joined_in_several_parts(spark, sf001, monkeypatch
         assert len({r[0] for r in fact.select(F.spark_partition_id()).collect()}) > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_allocation_gathers_no_shares(spark):
+    day = dt.date(2026, 1, 1)
+    rows = spark.createDataFrame([("w", "s", i, day, "E", r, Decimal(a)) for i, (r, a) in enumerate([("r", "100"), ("r", "-0.000005"), ("none", "7"), ("r", "0.01")])],
+                                 "workbook_name string, sheet_name string, row_idx int, budget_month date, entity string, region string, amount decimal(19,6)")
+    targets = spark.createDataFrame([("E", "r", f"c{i}", Decimal(i % 4)) for i in range(11)], "entity string, region string, card_code string, weight decimal(28,8)")
+    shares = B.allocate_by_history(rows, targets)
+    assert "Exchange" not in plan(shares).partition("Generate")[0]
+    sums = {r["row_idx"]: r["s"] for r in shares.groupBy("row_idx").agg(F.sum("allocated_amount").alias("s")).collect()}
+    assert sums == {0: 100, 1: Decimal("-0.000005"), 2: 7, 3: Decimal("0.01")}
+    in_blocks = B.allocate_by_weight(rows, targets, ("amount",), block=3).select("row_idx", "card_code", "amount")
+    assert sorted(map(str, in_blocks.collect())) == sorted(map(str, shares.select("row_idx", F.col("customer_code").alias("card_code"), F.col("allocated_amount").alias("amount")).collect()))
