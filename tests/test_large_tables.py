@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import budget as B
 from ledgerlake.operators import insights as I
+from ledgerlake.operators import silver as S
 from ledgerlake.operators import star as G
 from ledgerlake.plans import lake
 
@@ -55,3 +56,9 @@ def test_allocation_gathers_no_shares(spark):
     assert sums == {0: 100, 1: Decimal("-0.000005"), 2: 7, 3: Decimal("0.01")}
     in_blocks = B.allocate_by_weight(rows, targets, ("amount",), block=3).select("row_idx", "card_code", "amount")
     assert sorted(map(str, in_blocks.collect())) == sorted(map(str, shares.select("row_idx", F.col("customer_code").alias("card_code"), F.col("allocated_amount").alias("amount")).collect()))
+
+
+def test_line_versions_are_sorted_after_the_shuffle(spark, sf001):
+    lines = lake.Lake(spark, sf001).table("sales_lines")
+    for newest in (S.merge_sales_history(lines),):
+        assert "Sort" in plan(newest) and "Sort" not in plan(newest).partition("Exchange")[2]
