@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import conform
 from ..operators import files as O
+from ..operators.silver import keep_latest
 from ..session import fresh_dir
 from ..sources.sinks import ZSTD, remove_folder
 
@@ -73,10 +74,7 @@ def newest_version(df: DataFrame) -> DataFrame:
     """One row per line key: greatest snapshot, then daily over full, then greater file and file row."""
     order = [F.col("snapshot_date").desc_nulls_last(), (F.col("feed") == "daily").desc_nulls_last(),
              F.col("source_file").desc_nulls_last(), F.col("file_row").desc_nulls_last()]
-    w = Window.partitionBy(*LINE_KEY).orderBy(*order)
-    keyed = df.filter(F.col("entity").isNotNull() & F.col("doc_type").isNotNull()
-                      & F.col("doc_entry").isNotNull() & F.col("line_num").isNotNull())
-    return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return keep_latest(df.dropna(subset=LINE_KEY), LINE_KEY, order)
 
 
 def upsert_sales_stream(spark: SparkSession, data_dir: str, root: str | None = None,

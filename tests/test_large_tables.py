@@ -12,6 +12,7 @@ from ledgerlake.operators import insights as I
 from ledgerlake.operators import silver as S
 from ledgerlake.operators import star as G
 from ledgerlake.plans import lake
+from ledgerlake.streaming.jobs import newest_version
 
 
 def plan(df) -> str:
@@ -60,5 +61,5 @@ def test_allocation_gathers_no_shares(spark):
 
 def test_line_versions_are_sorted_after_the_shuffle(spark, sf001):
     lines = lake.Lake(spark, sf001).table("sales_lines")
-    for newest in (S.merge_sales_history(lines),):
+    for newest in (S.merge_sales_history(lines), newest_version(lines)):
         assert "Sort" in plan(newest) and "Sort" not in plan(newest).partition("Exchange")[2]
