@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import budget as B
+from ledgerlake.operators import fact_budget as FB
 from ledgerlake.operators import insights as I
 from ledgerlake.operators import silver as S
 from ledgerlake.operators import star as G
@@ -59,6 +60,15 @@ def test_allocation_gathers_no_shares(spark):
     assert sorted(map(str, in_blocks.collect())) == sorted(map(str, shares.select("row_idx", F.col("customer_code").alias("card_code"), F.col("allocated_amount").alias("amount")).collect()))
 
 
+def test_shares_can_be_summed_before_they_are_given(spark):
+    rows = spark.createDataFrame([("k", Decimal(a)) for a in ("10", "0.000005", "-7.1")] + [("none", Decimal(3))], "key string, amount decimal(19,6)")
+    targets = spark.createDataFrame([("k", f"c{i}") for i in range(7)], "key string, card_code string")
+    one_by_one = FB.split_equally(rows, targets, ["key"]).groupBy("key", "card_code").agg(F.sum("amount").alias("amount"))
+    shares = FB.equal_shares(rows, targets, ["key"], ("amount",)).groupBy("key", "_first").agg(*[F.sum(c).alias(c) for c in ("amount", "_rest_amount")])
+    summed = FB.give_shares(shares, targets, ["key"], ("amount",)).select("key", "card_code", "amount")
+    assert sorted(map(str, summed.collect())) == sorted(map(str, one_by_one.collect()))
+
+
 def test_line_versions_are_sorted_after_the_shuffle(spark, sf001):
     lines = lake.Lake(spark, sf001).table("sales_lines")
     for newest in (S.merge_sales_history(lines), newest_version(lines)):
