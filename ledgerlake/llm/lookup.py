@@ -28,6 +28,11 @@ def kept_by_worker(make: Callable[..., Any]) -> Callable[..., Any]:
     return get
 
 
+def forget_kept() -> None:
+    """Free what this worker kept for an earlier stage, for tasks that need the memory and look up no words."""
+    _kept.clear()
+
+
 class WordLookup:
     """Values of words: from a fixed table first, then a cache that computes what it misses in bulk.
 
@@ -41,7 +46,7 @@ class WordLookup:
     OVERHEAD = 180
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], table: dict[str, Any] | None = None, limit: int = 48 << 20) -> None:
-        _kept.clear()
+        forget_kept()
         self.compute, self.table, self.limit = compute, table or {}, limit
         self.held, self.older, self.size = dict(self.table), {}, 0
         # Lists of words are many objects without cycles; searching them for cycles often only costs time.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.graph import Forest, components
+from ledgerlake.llm.lookup import forget_kept
 from ledgerlake.llm.words import scramble, shingles, slices
 from ledgerlake.session import cut_lineage
 from ledgerlake.sources.tables import read_table
@@ -17,6 +18,8 @@ from ledgerlake.sources.tables import read_table
 BANDS, ROWS = 36, 6
 #: Shingles of one side of a comparison; larger candidate clusters are compared block by block.
 BLOCK_SHINGLES = 500_000
+#: Cells of a matrix that common elements are counted with.
+MATRIX_CELLS = 2 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,6 +64,7 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def with_signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    forget_kept()
     for batch in batches:
         for part in slices(batch, "text"):
             sets = shingles(part["text"], width)
@@ -73,6 +77,7 @@ def with_signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
 
 
 def with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    forget_kept()
     for batch in batches:
         for part in slices(batch, "text"):
             sets = pa.array([s.tobytes() for s in shingles(part["text"], width)], pa.binary())
@@ -84,30 +89,39 @@ def similar_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, i
 
     Every pair is tested on its full sets, but only links that join two trees are given,
     so there are fewer links than sets. The counts come from products of 0/1 matrices
-    over the elements that occur in two sets or more, a strip of columns at a time.
+    over the elements that occur in two sets or more. A few sets at a time are compared with
+    those before them, over the elements that these few hold, so memory doesn't grow with
+    the number of pairs.
     """
     size = np.array([len(s) for s in sets], np.int64)
-    owner, item = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
+    item = np.concatenate(sets)
     order = np.argsort(item, kind="stable")
-    owner, item = owner[order], item[order]
-    new = np.concatenate([[True], item[1:] != item[:-1]])
-    column = np.cumsum(new) - 1
-    shared = np.bincount(column)[column] > 1
+    owner, item = np.repeat(np.arange(len(sets), dtype=np.int32), size)[order], item[order]
+    column = np.cumsum(np.diff(item, prepend=item[:1]) != 0, dtype=np.int32)
+    del item, order
+    shared = np.bincount(column)[column] > 1 if len(column) else np.zeros(0, bool)
     owner, column = owner[shared], column[shared]
-    column = np.unique(column, return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    strip = max(64, (16 << 20) // max(1, 4 * len(sets)))
-    for at in range(0, int(column.max(initial=-1)) + 1, strip):
-        a, b = np.searchsorted(column, [at, at + strip])
-        cells = np.zeros((len(sets), min(strip, int(column[b - 1]) + 1 - at)), np.float32)
-        cells[owner[a:b], column[a:b] - at] = 1
-        common += cells @ cells.T
+    columns = int(column.max(initial=-1)) + 1
     forest = Forest()
-    for x in range(1, len(sets)):
-        both = common[x, :x].astype(np.int64)
-        for y in np.flatnonzero(100 * both >= percent * (size[x] + size[:x] - both)):
-            if forest.link(x, int(y)):
-                yield x, int(y)
+    few = max(16, MATRIX_CELLS // max(1, len(sets)))
+    for low in range(0, len(sets), few):
+        high = min(low + few, len(sets))
+        held = np.zeros(columns, bool)
+        held[column[(owner >= low) & (owner < high)]] = True
+        wanted = held[column] & (owner < high)
+        row, place = owner[wanted], (np.cumsum(held, dtype=np.int32) - 1)[column[wanted]]
+        common = np.zeros((high - low, high), np.float32)
+        strip = max(64, MATRIX_CELLS // high)
+        for at in range(0, int(place.max(initial=-1)) + 1, strip):
+            a, b = np.searchsorted(place, [at, at + strip])
+            cells = np.zeros((high, int(place[b - 1]) + 1 - at), np.float32)
+            cells[row[a:b], place[a:b] - at] = 1
+            common += cells[low:] @ cells.T
+        for x in range(max(low, 1), high):
+            both = common[x - low, :x].astype(np.int64)
+            for y in np.flatnonzero(100 * both >= percent * (size[x] + size[:x] - both)):
+                if forest.link(x, int(y)):
+                    yield x, int(y)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

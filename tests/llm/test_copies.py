@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlake.llm import decontaminate, exact, graph, near, suffixes
+from ledgerlake.llm import decontaminate, exact, graph, lookup, near, suffixes
 
 WORDS = [a + b for a in "ba do ki lu me no".split() for b in "ra sti on el um za".split()]
 
@@ -86,6 +88,30 @@ def test_near_copies_equal_all_pairs(spark, texts, monkeypatch, block):
     assert got == {i: (len(s), forest.root(i)) for i, s in sets.items()}
 
 
+def test_many_small_sets_are_compared_in_little_memory():
+    sets = [np.array([10 * (k // 4), 10 * (k // 4) + 1, 10 * (k // 4) + 2 + k % 4 // 3], np.uint64) for k in range(8000)]
+    tracemalloc.start()
+    links = list(near.similar_links(sets, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Of each four sets, three are equal and the fourth shares half of its union with them.
+    assert links == [(k + i, k) for k in range(0, 8000, 4) for i in (1, 2)]
+    assert peak < 100 << 20
+
+
+def test_comparing_documents_frees_encoders_of_earlier_stages():
+    made = []
+    encoder = lookup.kept_by_worker(lambda: made.append(1))
+    encoder()
+    encoder()
+    assert len(made) == 1
+    for work in (near.with_signatures, near.with_sets):
+        made.clear()
+        assert list(work(iter([]), 4)) == []
+        encoder()
+        assert len(made) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(1, 200)] + [(500, 400), (400, 400), (7, 7)]
     random.Random(1).shuffle(links)
