@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.bpe import decode, encode
 from ledgerlake.llm.decontaminate import benchmark_leaks
-from ledgerlake.llm.exact import without_copies
+from ledgerlake.llm.exact import stored, without_copies
 from ledgerlake.llm.near import near_duplicates
 from ledgerlake.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from ledgerlake.session import fresh_dir
@@ -57,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def to_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """`doc_id`, the byte-level BPE `ids` of each document and the `text` decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decode(encode(docs, ranks), ranks)
+    return decode(stored(encode(docs, ranks)), ranks)
 
 
 STAGES = [

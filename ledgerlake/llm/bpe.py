@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ledgerlake.llm.lookup import WordLookup, kept_by_worker
+from ledgerlake.llm.exact import stored
+from ledgerlake.llm.lookup import WordLookup, forget_kept, kept_by_worker
 from ledgerlake.llm.words import slices
 from ledgerlake.sources.tables import read_table
 
@@ -282,13 +283,16 @@ def decoded_text(chunks: Iterable[bytes]) -> Iterator[str]:
 def decode(encoded: DataFrame, ranks_file: str, block: int = 4096) -> DataFrame:
     """Add the `text` that the column `ids` stands for, decoded `block` ids at a time.
 
-    Null ids give a null text; an id outside the vocabulary stops the job.
+    Null ids give a null text; an id outside the vocabulary stops the job. Workers free
+    what they kept for encoding, so large tables of ids are best `stored` before: decoded in
+    the stage that encodes them, they need twice the workers, and each learns words anew.
     """
     with open(ranks_file, "rb") as file:
         lines = file.read()
     shared = encoded.sparkSession.sparkContext.broadcast(lines)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         token_bytes = {rank: token for token, rank in read_ranks(shared.value.splitlines()).items()}.__getitem__
 
         def text(ids: np.ndarray | None) -> str | None:
@@ -309,7 +313,7 @@ def decode(encoded: DataFrame, ranks_file: str, block: int = 4096) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode(encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = decode(stored(encode(read_table(spark, data_dir, "documents"), ranks)), ranks)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),

@@ -53,8 +53,8 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`rows` written to the shared folder and read back, so that Spark knows their size when it plans a join."""
-    path = fresh_dir(rows.sparkSession, "exact")
+    """`rows` written to the shared folder and read back, so that Spark knows their size when it plans a join and later steps run in stages of their own."""
+    path = fresh_dir(rows.sparkSession, "stored")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

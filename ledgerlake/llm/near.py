@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links = list(similar_links([np.frombuffer(x.as_buffer(), np.uint64) for x in group["items"]], percent)) if len(ids) > 1 else []
         return pa.table({"a": pa.array([ids[x] for x, _ in links], pa.int64()), "b": pa.array([ids[y] for _, y in links], pa.int64())})
 
-    links = dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+    # Stored, so that the workers that compare sets aren't joined by as many that group links.
+    links = cut_lineage(dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long"))
     grouped = components(links).withColumnRenamed("node", "first_id")
     firsts = firsts.select(*same, "first_id").join(grouped, "first_id", "left")
     found = firsts.select(*same, F.coalesce("component", "first_id").alias("reached"))

@@ -88,6 +88,18 @@ def test_near_copies_equal_all_pairs(spark, texts, monkeypatch, block):
     assert got == {i: (len(s), forest.root(i)) for i, s in sets.items()}
 
 
+def test_sets_are_compared_before_their_links_are_grouped(spark, texts, monkeypatch):
+    plans = []
+
+    def noted(links):
+        plans.append(links._jdf.queryExecution().optimizedPlan().toString())
+        return graph.components(links)
+
+    monkeypatch.setattr(near, "components", noted)
+    near.near_duplicates(table(spark, texts)).collect()
+    assert len(plans) == 2 and not any("InArrow" in plan for plan in plans)
+
+
 def test_many_small_sets_are_compared_in_little_memory():
     sets = [np.array([10 * (k // 4), 10 * (k // 4) + 1, 10 * (k // 4) + 2 + k % 4 // 3], np.uint64) for k in range(8000)]
     tracemalloc.start()

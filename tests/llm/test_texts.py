@@ -9,6 +9,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm import bpe, html, personal, token_files, tokens, toxicity
 
 ODD = [None, "", " ", "  two  spaces ", "it's\n\n a line\tend \n", "ÉÀ ß 漢字 Σας 12345", "<|endoftext|> x<|startoftext|>", "a\x01b \x00 c", "word " * 3000, "x" * 5000, "it's", "it's", "   x 　y"]
@@ -42,6 +43,13 @@ def test_bpe_equals_the_library_and_comes_back(spark):
         assert transducer(piece) == library._encode_single_piece(piece)
 
 
+def test_ids_are_stored_before_they_are_decoded(spark, tmp_path):
+    table(spark, ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    for found in (corpus_pipeline.to_token_ids(spark, table(spark, ODD), ""), bpe.bpe_round_trip(spark, str(tmp_path))):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+        assert found.count() == len(ODD)
+
+
 def test_token_files_come_back_in_order(spark, tmp_path):
     file = tokenizer_file("byte_bpe_50k.json")
     library, at, expected = Tokenizer.from_file(file), 0, []
