@@ -10,20 +10,27 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ledgerlake.llm.exact import stored
-from ledgerlake.llm.lookup import WordLookup, forget_kept, kept_by_worker
+from ledgerlake.llm.lookup import WordLookup, forget_kept, joined_values, kept_by_worker
 from ledgerlake.llm.words import slices
 from ledgerlake.sources.tables import read_table
 
 #: The published split pattern of the vocabulary: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters that every version of Unicode puts in the same classes, and the split pattern for words of such characters alone.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+COMMON = re.compile(f"[\t\n\r -~{LATIN}]*")
+COMMON_SPLIT = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{LATIN}0-9]").replace(r"\p{L}", f"[{LATIN}]").replace(r"\p{N}", "[0-9]"))
+ANY_SPLIT = regex.compile(SPLIT)
 #: A space that doesn't begin a word.
 LOOSE = re.compile(r" (?!\S)")
+LOOSE_ARROW = f" (?:[{''.join(c for c in map(chr, range(0x3001)) if c.isspace())}]|\\z)"
 ROOT, DEAD = 0, -1
 #: A rank above all others.
 LATE = 1 << 40
@@ -45,9 +52,15 @@ class Transducer:
     so output lags behind input by no more than the longest token.
 
     A state is a tuple of entries (entry before it, last token, place in the vocabulary
-    tree), oldest first; steps are remembered by state and byte.
+    tree), oldest first; steps are remembered by state and byte. Many short pieces are read
+    side by side instead (`read_all`): then all their entries stand in common arrays.
     """
 
+    #: Longest piece in bytes that is read side by side with others, and bytes of such pieces at a time.
+    SHORT, TOGETHER = 64, 1 << 20
+    #: Places for pairs of tokens whose fit is remembered while pieces are read side by side.
+    PLACES = 1 << 20
+
     def __init__(self, ranks: dict[bytes, int], limit: int = 400_000) -> None:
         self.ranks, self.limit = ranks, limit
         self.token_bytes = {rank: token for token, rank in ranks.items()}
@@ -63,6 +76,11 @@ class Transducer:
             self.ends[node] = rank
         self.spines: dict[int, tuple | None] = {}
         self.start = ((-1, -1, ROOT),)
+        self.edge_keys = np.array(sorted(self.tree), np.int64)
+        self.edge_nodes = np.array([self.tree[key] for key in self.edge_keys.tolist()], np.int32)
+        self.token_at = np.full(nodes, -1, np.int32)
+        self.token_at[list(self.ends)] = list(self.ends.values())
+        self.known_pairs = np.full(self.PLACES, -1, np.int64)
         self.forget()
 
     def forget(self) -> None:
@@ -213,12 +231,79 @@ class Transducer:
         return ids + self.lasts[state]
 
 
+    def fit_together(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """`fits` for many pairs; each pair has one place where its answer is remembered until another pair needs the place."""
+        key = (before.astype(np.int64) + 1) << 32 | token
+        place = (key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % self.PLACES
+        known = self.known_pairs[place]
+        fit = (known & 1).astype(bool)
+        new = np.flatnonzero(known >> 1 != key)
+        if len(new):
+            pairs, which = np.unique(key[new], return_inverse=True)
+            answers = np.array([self.stays_split((pair >> 32) - 1, pair & 0xFFFFFFFF) for pair in pairs.tolist()])
+            fit[new] = answers[which]
+            self.known_pairs[place[new]] = key[new] << 1 | fit[new]
+        return fit
+
+    def read_together(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of pieces, longest first, as 32-bit integers: each round reads the next byte of every piece that has one.
+
+        An entry of a piece is the encoding of one of its prefixes: its last token and the
+        entry before that. Entries after which a token is under way are listed with their
+        place in the vocabulary tree, in the order in which they were made, so the first
+        token that ends and fits is the one that `step` finds.
+        """
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        lengths = np.array(list(map(len, pieces)))
+        first = np.cumsum(lengths + 1) - lengths - 1
+        begin = np.cumsum(lengths) - lengths
+        token, before = np.full(len(data) + len(pieces), -1, np.int32), np.zeros(len(data) + len(pieces), np.int64)
+        owner, entry, node = (np.zeros(0, np.int64),) * 3
+        for k in range(int(lengths[0])):
+            reading = int(np.searchsorted(-lengths, -k, "left"))
+            own = np.arange(reading)
+            still = owner < reading
+            owner, entry, node = np.concatenate([owner[still], own]), np.concatenate([entry[still], first[:reading] + k]), np.concatenate([node[still], np.full(reading, ROOT)])
+            key = node << 8 | data[begin[owner] + k]
+            edge = np.minimum(np.searchsorted(self.edge_keys, key), len(self.edge_keys) - 1)
+            grown = np.flatnonzero(self.edge_keys[edge] == key)
+            owner, entry, node = owner[grown], entry[grown], self.edge_nodes[edge[grown]].astype(np.int64)
+            ended = np.flatnonzero(self.token_at[node] >= 0)
+            ended = ended[self.fit_together(token[entry[ended]], self.token_at[node[ended]])][::-1]
+            found = np.zeros(reading, np.int64)
+            found[owner[ended]] = ended  # of several, the last one written stays: the oldest entry
+            token[first[:reading] + k + 1] = self.token_at[node[found]]
+            before[first[:reading] + k + 1] = entry[found]
+        last, used = first + lengths, np.zeros(len(token), bool)
+        while len(last):
+            used[last] = True
+            last = before[last]
+            last = last[token[last] >= 0]
+        ends = np.cumsum(used)[first + lengths] * 4
+        ids = token[used].tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+    def read_all(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as 32-bit integers."""
+        found: dict[bytes, bytes] = {}
+        raw = [piece.encode() for piece in pieces]
+        short = sorted({piece for piece in raw if 0 < len(piece) <= self.SHORT}, key=len, reverse=True)
+        for at in range(0, len(short), self.TOGETHER // self.SHORT):
+            part = short[at : at + self.TOGETHER // self.SHORT]
+            found.update(zip(part, self.read_together(part), strict=True))
+        return [found[piece] if piece in found else np.array(self(piece), np.int32).tobytes() for piece in raw]
+
+
+def split_word(word: str) -> list[str]:
+    """The matches of the split pattern."""
+    return COMMON_SPLIT.findall(word) if COMMON.fullmatch(word) else ANY_SPLIT.findall(word)
+
+
 @kept_by_worker
 def word_encoder(ranks: bytes) -> WordLookup:
     """Gives words their ids as 32-bit integers; a worker keeps it, with all it has learned, for its next tasks."""
-    transducer, split = Transducer(read_ranks(ranks.splitlines())), regex.compile(SPLIT)
-    pieces = WordLookup(lambda missing: (np.array(transducer(piece.encode()), np.int32).tobytes() for piece in missing))
-    return WordLookup(lambda missing: map(b"".join, pieces(map(split.findall, missing))))
+    pieces = WordLookup(Transducer(read_ranks(ranks.splitlines())).read_all)
+    return WordLookup(lambda missing: map(b"".join, pieces(map(split_word, missing))))
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -235,11 +320,10 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_encoder(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                ids = [b"".join(x) for x in words(map(spaced_words, part["text"].to_pylist()))]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["doc_id", "ids"])
+            for part in slices(batch, "text"):
+                ids, ends = joined_values(words, part_words(part["text"]))
+                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]) // 4, [None, ids])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), values)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -268,6 +352,19 @@ def spaced_words(text: str | None) -> list[str]:
     return [*words, held] if held else words
 
 
+def part_words(texts: pa.Array) -> pa.Array:
+    """`spaced_words` of each text, as a list of UTF-8 strings; a text that begins with a space or is empty has an empty one first.
+
+    Words are parted by a byte that UTF-8 never uses.
+    """
+    texts = texts.cast(pa.string()).fill_null("")
+    loose = pc.match_substring_regex(texts, LOOSE_ARROW)
+    parted = pc.replace_substring(texts.cast(pa.binary()), b" ", b"\xff ")
+    if loose.true_count:
+        parted = pc.replace_with_mask(parted, loose, pa.array([b"\xff".join(w.encode() for w in spaced_words(t)) for t in texts.filter(loose).to_pylist()], pa.binary()))
+    return pc.split_pattern(parted, b"\xff")
+
+
 def decoded_text(chunks: Iterable[bytes]) -> Iterator[str]:
     """Text from a stream of byte chunks that may cut characters apart.
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterable
 from functools import wraps
+from itertools import chain
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+
 #: The one object that a worker keeps between tasks, by what made it.
 _kept: dict[tuple, Any] = {}
 
@@ -57,10 +61,23 @@ class WordLookup:
         texts = list(texts)
         if self.size > self.limit:
             self.held, self.older, self.size = dict(self.table), self.held, 0
-        older, fresh = self.older, set().union(*texts).difference(self.held)
+        # Words keep the order of the texts: neighbours in memory are then looked up one after the other.
+        older, held = self.older, self.held
+        fresh = [w for w in dict.fromkeys(chain.from_iterable(texts)) if w not in held]
         self.held.update((w, older[w]) for w in fresh if w in older)
         missing = [w for w in fresh if w not in older]
         self.held.update(zip(missing, self.compute(missing), strict=True))
         self.size += len(fresh) * self.OVERHEAD + 3 * sum(map(len, fresh))
         get = self.held.__getitem__
         return [list(map(get, words)) for words in texts]
+
+
+def joined_values(words: WordLookup, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The values (bytes) of all words in a row, and where those of each text begin (with the total at the end).
+
+    `texts` has a list of UTF-8 words for each text. Each different word is looked up once.
+    """
+    coded = texts.flatten().dictionary_encode()
+    values = pa.array(words([coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()])[0], pa.large_binary()).take(coded.indices)
+    ends = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1) if len(values) else np.zeros(1, np.int64)
+    return values.buffers()[2] or pa.py_buffer(b""), ends[texts.offsets.to_numpy()]

@@ -6,6 +6,8 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -50,6 +52,24 @@ def test_ids_are_stored_before_they_are_decoded(spark, tmp_path):
         assert found.count() == len(ODD)
 
 
+def test_pieces_read_side_by_side_equal_the_library():
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = bpe.read_ranks(lines)
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    transducer, rng = bpe.Transducer(ranks), random.Random(4)
+    transducer.PLACES = 64  # so that pairs of tokens share places
+    pieces = ["a", " the", "\u00e9\u4e2d\U0001f600", "ab" * 32, "ab" * 33, *("".join(rng.choices(" aeinrstéñ中.\n", k=rng.randint(1, 40))) for _ in range(3000))]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in transducer.read_all(pieces)] == [library._encode_single_piece(p.encode()) for p in pieces]
+    assert len(transducer.steps) + len(transducer.seen) <= 66  # only the piece of 66 bytes is read by itself
+
+
+def test_words_of_a_text_are_parted_and_split_alike():
+    texts = [*ODD, " a", "a  b", "a \u2003b", "a\xa0 b ", "x\0 y", "don't we'll", "Él 12½ ×÷ ǅ", "\n\n a\n\nb\t c", " "]
+    parted = [[w.decode() for w in words if w] for words in bpe.part_words(pa.array(texts, pa.string())).to_pylist()]
+    assert parted == [bpe.spaced_words(t) for t in texts]
+    assert [[p for w in words for p in bpe.split_word(w)] for words in parted] == [regex.findall(bpe.SPLIT, t or "") for t in texts]
+
+
 def test_token_files_come_back_in_order(spark, tmp_path):
     file = tokenizer_file("byte_bpe_50k.json")
     library, at, expected = Tokenizer.from_file(file), 0, []
