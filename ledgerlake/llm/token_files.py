@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ledgerlake.llm.lookup import WordLookup, kept_by_worker
-from ledgerlake.llm.bpe import spaced_words
+from ledgerlake.llm.bpe import COMMON, COMMON_SPLIT, part_words
+from ledgerlake.llm.lookup import WordLookup, joined_values, kept_by_worker
 from ledgerlake.llm.words import slices
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.sinks import remove_folder
@@ -25,6 +27,9 @@ LONGEST = 18
 STRIDE = 512
 #: Bytes of codes in a block, at which the next one begins.
 BLOCK_BYTES = 1 << 20
+#: The character that stands for each byte in a byte-level vocabulary: its own if it is visible, else the next one from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: chr(b) for b in VISIBLE} | {b: chr(256 + k) for k, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -118,8 +123,10 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         words = word_encoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                ids = [b"".join(x) + end for x in words(map(spaced_words, part["text"].to_pylist()))]
+            for part in slices(batch, "text", 1 << 21):
+                data, ends = joined_values(words, part_words(part["text"]))
+                data, ends = data.to_pybytes(), ends.tolist()
+                ids = [data[a:b] + end for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
@@ -129,21 +136,39 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 def word_encoder(definition: str) -> WordLookup:
     """Gives words their ids; a worker keeps it, with all it has learned, for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordLookup(word_ids(Tokenizer.from_str(definition)))
+    return WordLookup(word_ids(Tokenizer.from_str(definition)), limit=24 << 20)
+
+
+def piece_ids(model: models.Model) -> Callable[[Iterable[str]], Iterator[bytes]]:
+    """A function that gives the ids of pieces of the split pattern by the library's model alone; pieces hold no zero character."""
+
+    def run(pieces: Iterable[str]) -> Iterator[bytes]:
+        signs = "\0".join(pieces).encode().decode("latin-1").translate(BYTE_SIGNS)
+        return (array("I", [token.id for token in model.tokenize(piece)]).tobytes() for piece in (signs.split(BYTE_SIGNS[0]) if signs else []))
+
+    return run
 
 
 def word_ids(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[bytes]]:
-    """A function that gives the ids of words, many of them in one call of the library.
+    """A function that gives the ids of words, many of them in one call.
 
-    Words that start with a space and hold no other follow each other in one text, in
-    which a token that starts with a space begins a word. Other words are encoded alone.
+    A byte-level tokenizer splits words of common characters as `COMMON_SPLIT` does, so
+    their pieces go straight to its model, which spares the library keeping track of
+    places in the text. Of the others, words that start with a space and hold no other
+    follow each other in one text, in which a token that starts with a space begins a
+    word. What is left is encoded alone.
     """
+    level, added = tokenizer.pre_tokenizer, [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    direct = isinstance(level, pre_tokenizers.ByteLevel) and level.use_regex and not level.add_prefix_space and tokenizer.normalizer is None
+    special = re.compile("|".join(added) or "(?!)").search
+    pieces = WordLookup(piece_ids(tokenizer.model), limit=24 << 20)
     spaced = np.zeros(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1, bool)
     spaced[[number for token, number in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
 
     def run(words: list[str]) -> Iterator[bytes]:
-        joined = [w for w in words if w[0] == " " and w.count(" ") == 1]
-        found: dict[str, bytes] = {}
+        common = [w for w in words if not w or direct and COMMON.fullmatch(w) and not special(w)]
+        found = dict(zip(common, map(b"".join, pieces(map(COMMON_SPLIT.findall, common))), strict=True))
+        joined = [w for w in words if w not in found and w[0] == " " and w.count(" ") == 1]
         for at in range(0, len(joined), 5_000):
             part = joined[at : at + 5_000]
             ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")

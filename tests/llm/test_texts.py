@@ -70,6 +70,13 @@ def test_words_of_a_text_are_parted_and_split_alike():
     assert [[p for w in words for p in bpe.split_word(w)] for words in parted] == [regex.findall(bpe.SPLIT, t or "") for t in texts]
 
 
+def test_word_ids_equal_the_library():
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    words = ["", " plain", "Éclair", " a<|endoftext|>b", " it's.\n\nNow", " \x00", "中文", " ½", "  two  spaces ", " naïve!?", "\x7f"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.word_ids(library)(words)]
+    assert got == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_token_files_come_back_in_order(spark, tmp_path):
     file = tokenizer_file("byte_bpe_50k.json")
     library, at, expected = Tokenizer.from_file(file), 0, []
